@@ -1,0 +1,20 @@
+"""Reference SQL (DuckDB dialect) stating what some reports return.
+
+Each ``<name>.sql`` file beside this module computes one report from the
+input tables, registered as views under their table names.  The test suite
+runs them in DuckDB and compares the results with the Spark jobs; they are an
+independent statement of the rules, not how the jobs run.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def oracle_queries() -> dict[str, str]:
+    """Name -> SQL for every bundled reference query."""
+    out = {}
+    for entry in resources.files(__name__).iterdir():
+        if entry.name.endswith(".sql"):
+            out[entry.name[:-4]] = entry.read_text()
+    return dict(sorted(out.items()))
