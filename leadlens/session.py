@@ -34,16 +34,17 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str | None:
     """Return the cluster's shared checkpoint folder.
 
-    ``spark.checkpoint.dir`` is read from the session.  A fallback is only
-    applied when the setting is absent (local runs and tests); it is never used
-    to override what the cluster names.
+    ``spark.checkpoint.dir`` is a static setting, so it is read from the
+    session (or from the context, where a job set it there).  A fallback is
+    only applied when neither names a folder (local runs and tests); it is
+    never used to override what the cluster names.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if current:
-        spark.sparkContext.setCheckpointDir(current)
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(current)
         return current
     if fallback:
-        spark.conf.set("spark.checkpoint.dir", fallback)
         spark.sparkContext.setCheckpointDir(fallback)
         return fallback
     return None

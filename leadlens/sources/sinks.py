@@ -34,13 +34,15 @@ def warehouse_dir(spark: SparkSession) -> str:
     explicit = spark.conf.get(WAREHOUSE_CONF, None)
     if explicit:
         return explicit
-    shared = spark.conf.get("spark.checkpoint.dir", None)
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if shared:
         return os.path.join(shared, "leadlens")
     if spark.sparkContext.master.startswith("local"):
-        folder = tempfile.mkdtemp(prefix="leadlens-")
-        spark.conf.set("spark.checkpoint.dir", folder)
-        return os.path.join(folder, "leadlens")
+        # A local session with no shared folder (a test or a laptop run) gets
+        # a fresh folder of its own, remembered for the rest of the session.
+        folder = os.path.join(tempfile.mkdtemp(prefix="leadlens-"), "leadlens")
+        spark.conf.set(WAREHOUSE_CONF, folder)
+        return folder
     raise RuntimeError("set spark.checkpoint.dir (a folder shared by the cluster) or "
                        f"{WAREHOUSE_CONF} before running a job that stores marts")
 
