@@ -68,9 +68,13 @@ def campaign_map(leads: DataFrame, campaigns: DataFrame) -> DataFrame:
 
 
 def campaign_fallback(mapped: DataFrame, rules=FALLBACK_RULES, drop_ungrouped: bool = True) -> DataFrame:
-    """Fill unusable buckets from the lead source; drop leads without a group."""
+    """Fill unusable buckets from the lead source; drop leads without a group.
+
+    Whether the bucket is unusable is decided once, on the mapped row, and
+    the first matching rule then sets all five labels together.
+    """
     b = F.trim("bucket")
-    missing = F.col("bucket").isNull() | (b == "") | (F.col("bucket") == "#N/A")
+    missing = F.col("_missing")
     src = F.lower(F.col("lead_source"))
     targets = ("bucket", "channel_group", "channel_grouping", "search_bucket", "type")
     exprs = {t: None for t in targets}
@@ -78,9 +82,9 @@ def campaign_fallback(mapped: DataFrame, rules=FALLBACK_RULES, drop_ungrouped: b
         cond = missing & (_any_contains(src, parts) | (src.isin(*exact) if exact else F.lit(False)))
         for t, label in zip(targets, labels):
             exprs[t] = F.when(cond, F.lit(label)) if exprs[t] is None else exprs[t].when(cond, F.lit(label))
-    out = mapped.withColumn("mapped", flag(~missing))
-    for t in targets:
-        out = out.withColumn(t, exprs[t].otherwise(F.col(t)))
+    out = mapped.withColumn("_missing", F.col("bucket").isNull() | (b == "") | (F.col("bucket") == "#N/A"))
+    out = out.withColumns({"mapped": flag(~missing), **{t: exprs[t].otherwise(F.col(t)) for t in targets}})
+    out = out.drop("_missing")
     if drop_ungrouped:
         out = out.filter(F.col("channel_group").isNotNull() & (F.trim("channel_group") != ""))
     return out

@@ -27,7 +27,9 @@ FROM events
 
 MAX_INTENT_PER_DAY = with_ctes(FORMS, EVENTS, MAX_INTENT) + "SELECT * FROM max_intent\n"
 
-DAILY_LEADS = with_ctes(*LEAD_CHAIN) + "SELECT * FROM daily\n"
+DAILY_LEADS = with_ctes(*LEAD_CHAIN) + """
+SELECT phone, lead_date, record_id, lead_ts, feed, lead_source, campaign, city, max_cta_id FROM daily
+"""
 
 ACCOUNT_BY_TOKEN = f"""acc AS (
   SELECT phone_token, user_id, city_id, {phone('phone')} AS account_phone FROM app_accounts

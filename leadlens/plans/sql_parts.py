@@ -74,7 +74,7 @@ MAX_INTENT = """max_intent AS (
 
 DAILY = f"""daily AS (
   SELECT e.phone, e.lead_date, e.record_id, e.lead_ts, e.feed, e.lead_source, e.campaign, e.city,
-         m.max_cta_id
+         m.max_cta_id, e.record_source
   FROM events e JOIN max_intent m
     ON e.phone = m.phone AND e.lead_date = m.lead_date AND e.lead_source IS NOT DISTINCT FROM m.lead_source
   WHERE e.lead_date < {AS_OF}
@@ -239,10 +239,17 @@ def city_rule(x: str) -> str:
 
 AFFILIATES = ("loanbazaar", "paisaplus", "digitalatl", "creditkart", "goldsetu", "rupeeway", "finnest")
 
-AFFILIATE_MAP = f"""aff AS (
-  SELECT phone, lead_date, lead_source, 'Digital Affliate' AS bucket, 'Affiliate' AS channel_group,
-         'Affiliate' AS channel, lower(lead_source) AS sub_bucket,
+_PARTNERS = ", ".join(f"'{a}'" for a in AFFILIATES)
+
+# The partner is the lead's source when that names a partner, else the
+# record's own source column (partner feeds leave the UTM source blank).
+AFFILIATE_MAP = f"""aff0 AS (
+  SELECT *, CASE WHEN lower(trim(lead_source)) IN ({_PARTNERS}) THEN lower(trim(lead_source))
+                 WHEN lower(trim(record_source)) IN ({_PARTNERS}) THEN lower(trim(record_source)) END AS partner
+  FROM daily),
+aff AS (
+  SELECT phone, lead_date, partner AS lead_source, 'Digital Affliate' AS bucket, 'Affiliate' AS channel_group,
+         'Affiliate' AS channel, partner AS sub_bucket,
          CASE WHEN {city_rule('city')} = 'Other' THEN 'OTH' ELSE upper(left({city_rule('city')}, 3)) END
            AS city_code
-  FROM daily
-  WHERE lower(trim(lead_source)) IN ({", ".join(f"'{a}'" for a in AFFILIATES)}))"""
+  FROM aff0 WHERE partner IS NOT NULL)"""
