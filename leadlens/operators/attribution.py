@@ -237,13 +237,17 @@ def priority_first_touch(events: DataFrame, touches: DataFrame, days: int = 60,
     return ev.join(best, id_col, "left")
 
 
+def window_source():
+    """Source of the best in-window touch; ``OPS`` for an ops event with no touch at all."""
+    ops = F.lower(F.trim("event_source")) == "ops"
+    return F.when(F.col("recent").isNotNull(), F.col("recent.touch_source")).when(ops, F.lit("OPS"))
+
+
 def attr_priority_first_touch(loans: DataFrame, touches: DataFrame, days: int = 60) -> DataFrame:
     """Each completed loan's source from its touches in the last ``days`` days."""
     scored = priority_first_touch(loans, touches, days)
-    ops = F.lower(F.trim("event_source")) == "ops"
     return scored.select(
-        "txn_id", "visit_date",
-        F.coalesce(F.col("recent.touch_source"), F.when(ops, F.lit("OPS"))).alias("lead_source"),
+        "txn_id", "visit_date", window_source().alias("lead_source"),
         F.col("recent.touch_ts").alias("touch_ts"),
         F.col("recent.priority").alias("touch_priority"),
         "ever")

@@ -134,8 +134,7 @@ def schedule_source_refresh(spark: SparkSession, base: str) -> DataFrame:
     ev = attr.schedule_touch_events(ctx.t.visit_requests)
     scored = attr.priority_first_touch(ev, ctx.touches, 60, id_col="request_id", date_col="sch_date",
                                        lifetime_phones="first_phone")
-    ops = F.lower(F.trim("event_source")) == "ops"
-    scored = scored.withColumn("lead_source", F.coalesce(F.col("recent.touch_source"), F.when(ops, F.lit("OPS"))))
+    scored = scored.withColumn("lead_source", attr.window_source())
     rows = attr.lifetime_fallback(scored, "request_id", "sch_date")
     rows = _refresh_rows(rows, "sch_date", ctx.as_of)
     stored = sinks.rolling_months(rows, sinks.mart_path(spark, "schedule_sources"), "leadlens_schedule_sources",
