@@ -3,6 +3,12 @@
 ``LeadContext`` opens the input tables of one folder and builds each derived
 layer (lead events, daily leads, credited conversions, call windows, bureau
 lines, ...) at most once per context, as a lazy DataFrame.
+
+Almost every job starts from the parsed lead events and the daily leads, and
+reaches them through several branches that Catalyst prunes differently (so
+their exchanges are not reused).  With ``stage`` on (the default) these two
+layers are written once per context under the warehouse folder and read back,
+so the largest feed is parsed once per job rather than once per branch.
 """
 
 from __future__ import annotations
@@ -15,33 +21,46 @@ from pyspark.sql import functions as F
 
 from leadlens.operators import attribution as attr
 from leadlens.operators import bureau, calls, campaigns, installs, leads
+from leadlens.sources import sinks
 from leadlens.sources.tables import TableSet
 
 DEFAULT_AS_OF = dt.date(2024, 6, 30)
+STAGE_MIN_BYTES_CONF = "spark.leadlens.stageMinBytes"
+STAGE_MIN_BYTES = 1 << 30
 BUCKET_COLUMNS = ("bucket", "channel_group", "channel_grouping", "search_bucket", "type", "sub_bucket", "mapped")
 
 
 class LeadContext:
-    def __init__(self, spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF):
+    def __init__(self, spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF,
+                 stage: bool | None = None):
         self.spark = spark
         self.base = base
         self.as_of = as_of
         self.t = TableSet(spark, base)
+        self.stage = self._large_feed() if stage is None else stage
+
+    def _large_feed(self) -> bool:
+        limit = int(self.spark.conf.get(STAGE_MIN_BYTES_CONF, str(STAGE_MIN_BYTES)))
+        stats = self.t.form_leads._jdf.queryExecution().optimizedPlan().stats()
+        return int(str(stats.sizeInBytes())) >= limit
+
+    def _stage(self, df: DataFrame, name: str) -> DataFrame:
+        return sinks.stage(df, name) if self.stage else df
 
     # ------------------------------------------------------------ leads
     @cached_property
     def events_all(self) -> DataFrame:
-        """Lead events, one per delivered row (for idempotent consumers)."""
-        return leads.parse_forms(self.t.form_leads, distinct=False)
+        """Lead events for consumers that do not depend on repeats (min, max, distinct)."""
+        return self.events if self.stage else leads.parse_forms(self.t.form_leads, distinct=False)
 
     @cached_property
     def events(self) -> DataFrame:
         """Lead events, one per record id."""
-        return leads.parse_forms(self.t.form_leads)
+        return self._stage(leads.parse_forms(self.t.form_leads), "lead_events")
 
     @cached_property
     def daily(self) -> DataFrame:
-        return leads.dedup_daily(self.events_all, self.as_of, extra=("record_source",))
+        return self._stage(leads.dedup_daily(self.events_all, self.as_of, extra=("record_source",)), "daily_leads")
 
     @cached_property
     def call_leads(self) -> DataFrame:

@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,6 +52,21 @@ def mart_path(spark: SparkSession, name: str) -> str:
     return os.path.join(warehouse_dir(spark), name)
 
 
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate layer once and read it back.
+
+    The layer lands in a fresh folder under the warehouse (shared by the
+    cluster).  Branches of a job that all start from it then scan the stored
+    Parquet, with column pruning and filter pushdown, instead of each
+    recomputing it from the raw feeds; a lost executor re-reads the layer
+    rather than replaying its lineage.
+    """
+    spark = df.sparkSession
+    path = os.path.join(warehouse_dir(spark), "_stages", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def full_refresh(df: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return the stored rows."""
     df.write.mode("overwrite").parquet(path)
