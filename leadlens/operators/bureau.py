@@ -20,6 +20,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from leadlens.functions.amounts import parse_number
 from leadlens.functions.dates import parse_day
@@ -42,6 +43,51 @@ AFFLUENT_TYPES: tuple[str, ...] = ("213", "58", "187", "195", "221")
 AFFLUENT_AMOUNTS: tuple[tuple[str, float], ...] = (("47", 100000.0), ("189", 30000.0), ("123", 500000.0))
 
 
+# Columns of a tradeline extract, all text but the pull date.
+TRADELINE_COLUMNS: tuple[str, ...] = ("person_id", "account_no", "lender_class", "account_type", "open_raw",
+                                      "close_raw", "amount_raw", "balance_raw", "arrears_raw", "pulled_on")
+
+
+def _as_text(c: Column, dtype) -> Column:
+    """Text of a column; numbers go through an exact decimal so no exponent form appears."""
+    if isinstance(dtype, (T.FloatType, T.DoubleType)):
+        return c.cast("decimal(38,2)").cast("string")
+    if isinstance(dtype, T.NumericType):
+        return c.cast("decimal(38,0)").cast("string")
+    return c.cast("string")
+
+
+def union_snapshots(*extracts: DataFrame) -> DataFrame:
+    """Merge bureau extracts whose columns arrive with different types.
+
+    Every column is read as text in the tradeline layout (the pull date as a
+    date).  A person id stored as a number is repaired through an exact
+    decimal and its last ten digits are kept, which drops a country code
+    that a numeric export glued on.  Columns an extract lacks are null.
+    """
+    parts = []
+    for e in extracts:
+        cols = []
+        for name in TRADELINE_COLUMNS:
+            if name not in e.columns:
+                cols.append(F.lit(None).cast("date" if name == "pulled_on" else "string").alias(name))
+                continue
+            dtype = e.schema[name].dataType
+            c = F.col(name)
+            if name == "pulled_on":
+                c = c.cast("date")
+            elif name == "person_id" and isinstance(dtype, T.NumericType):
+                c = F.right(_as_text(c, dtype), F.lit(10))
+            else:
+                c = _as_text(c, dtype)
+            cols.append(c.alias(name))
+        parts.append(e.select(*cols))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def clean(lines: DataFrame, lead_phones: DataFrame) -> DataFrame:
     """Typed, deduplicated tradelines of people with leads."""
     b = lines.select(
