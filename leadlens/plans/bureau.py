@@ -68,6 +68,9 @@ def history_report(ctx: LeadContext) -> DataFrame:
 
 
 def bureau_history_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per daily lead: prior credit history, segment, lender affinity, gold loans of the next 30 days, and
+    whether the lead took a loan, a fresh one, and a fresh one as a new customer.
+    """
     return history_report(LeadContext(spark, base))
 
 
@@ -77,27 +80,33 @@ def bureau_dominant_lender(spark: SparkSession, base: str) -> DataFrame:
 
 
 def bureau_prior_exposure(spark: SparkSession, base: str) -> DataFrame:
+    """Prior gold and substitute principal of each lead, with own-loan, rival-gold and any-credit flags."""
     return LeadContext(spark, base).exposure
 
 
 def bureau_gold_frequency(spark: SparkSession, base: str) -> DataFrame:
+    """Light, Medium or Heavy band from the gold share of dated loans on or before each lead."""
     ctx = LeadContext(spark, base)
     return bureau.gold_frequency(ctx.daily, ctx.bureau_clean)
 
 
 def bureau_affluence(spark: SparkSession, base: str) -> DataFrame:
+    """Whether the person had affluent credit (certain types, or large loans of others) before each lead."""
     return LeadContext(spark, base).affluence
 
 
 def bureau_next_loan(spark: SparkSession, base: str) -> DataFrame:
+    """First rival gold loan and first loan of any type on or after each lead."""
     return LeadContext(spark, base).next_loan
 
 
 def bureau_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Flag-model profile of each lead (NTC, NTGL affluent or not, Non NTGL) with a coverage flag."""
     return LeadContext(spark, base).bureau_profile
 
 
 def bureau_outcome(spark: SparkSession, base: str) -> DataFrame:
+    """What each lead did next: converted, a rival gold loan, another loan, or not seeking."""
     return LeadContext(spark, base).bureau_outcome
 
 

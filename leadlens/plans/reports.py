@@ -87,6 +87,7 @@ def experiment_leads(ctx: LeadContext) -> DataFrame:
 
 
 def report_experiment_leads(spark: SparkSession, base: str) -> DataFrame:
+    """Per phone, day and city: experiment arm, inbound and outbound calls, and last-touch conversions."""
     return experiment_leads(LeadContext(spark, base))
 
 
@@ -122,24 +123,29 @@ def report_intraday(spark: SparkSession, base: str) -> DataFrame:
 
 
 def report_latest_status(spark: SparkSession, base: str) -> DataFrame:
+    """Latest lead per phone in the period with its latest schedule and loan, and month keys."""
     ctx = LeadContext(spark, base)
     return reports.latest_status(ctx.events, ctx.t.visit_requests, ctx.t.loan_visits, PERIOD_START, ctx.as_of)
 
 
 def report_converter_audience(spark: SparkSession, base: str) -> DataFrame:
+    """Phones with a schedule or a completed loan, typed by the loan where there is one."""
     ctx = LeadContext(spark, base)
     return reports.converter_audience(ctx.t.visit_requests, ctx.t.loan_visits)
 
 
 def report_conversion_delay(spark: SparkSession, base: str) -> DataFrame:
+    """Days from each borrower's first lead to the latest schedule and loan, banded."""
     ctx = LeadContext(spark, base)
     return reports.conversion_delay(ctx.events_all, ctx.t.visit_requests, ctx.t.loan_visits)
 
 
 def report_cancellations(spark: SparkSession, base: str) -> DataFrame:
+    """Latest cancellation within 60 days of each never-converted phone's latest lead, with its audit."""
     ctx = LeadContext(spark, base)
     return reports.cancellations(ctx.t.loan_visits, ctx.daily, CANCEL_CUTOFF)
 
 
 def report_visit_lags(spark: SparkSession, base: str) -> DataFrame:
+    """Banded lags from lead to push, push to preferred date, push to visit and preferred date to visit."""
     return reports.visit_lags(LeadContext(spark, base).staging)
