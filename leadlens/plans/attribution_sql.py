@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from leadlens.plans.funnel_sql import CAMPAIGN_DIM, FALLBACK
-from leadlens.plans.leads_sql import ACCOUNT_BY_TOKEN, CALL_LEADS_CTE
-from leadlens.plans.sql_parts import (EVENTS, FORMS, LEAD_CHAIN, LOANS, REQS, SCH, iso_week, phone, with_ctes)
+from leadlens.plans.leads_sql import ACCOUNT_BY_TOKEN, CALL_LEADS_CTE, CONFORMED_CTE
+from leadlens.plans.sql_parts import (AS_OF, EVENTS, FORMS, LEAD_CHAIN, LOANS, REQS, SCH, iso_week, phone,
+                                      with_ctes)
 
 _PAID_PARTS = ("goog", "fb", "acebook", "web", "you", "generic", "brand")
 
@@ -164,7 +165,7 @@ identity AS (
 
 INSTALL_IDENTITY = with_ctes(IDENTITY) + "SELECT * FROM identity\n"
 
-PAID_SPLIT = with_ctes(FORMS, EVENTS, ACCOUNT_BY_TOKEN, IDENTITY, """app_rows AS (
+PAID_CTES = """app_rows AS (
   SELECT e.record_id, coalesce(e.phone, a.account_phone) AS phone, e.lead_date, e.lead_ts
   FROM events e LEFT JOIN acc_with_phone a ON a.phone_token = e.phone_token
   WHERE e.feed = 'app' AND coalesce(json_extract_string(e.j, '$.duplicate'), '') <> '1'),
@@ -174,11 +175,49 @@ app_daily AS (
 paid AS (
   SELECT d.phone, d.lead_date, i.campaign_key
   FROM app_daily d JOIN identity i ON i.phone = d.phone AND CAST(i.first_install AS DATE) <= d.lead_date
-  QUALIFY row_number() OVER (PARTITION BY d.phone, d.lead_date ORDER BY i.first_install DESC, i.campaign_key) = 1)""") + """
+  QUALIFY row_number() OVER (PARTITION BY d.phone, d.lead_date ORDER BY i.first_install DESC, i.campaign_key) = 1)"""
+
+PAID_SPLIT = with_ctes(FORMS, EVENTS, ACCOUNT_BY_TOKEN, IDENTITY, PAID_CTES) + """
 SELECT d.phone, d.lead_date, d.record_id, CAST(p.phone IS NOT NULL AS INTEGER) AS paid, p.campaign_key AS campaign
 FROM app_daily d LEFT JOIN paid p ON p.phone = d.phone AND p.lead_date = d.lead_date
 """
 
+_SRC = "lower(lead_source)"
+
+MASTER_CTES = f"""paid_records AS (
+  SELECT d.record_id, p.campaign_key FROM app_daily d JOIN paid p ON p.phone = d.phone AND p.lead_date = d.lead_date),
+master_events AS (
+  SELECT c.record_id, c.feed, c.phone, c.lead_ts, c.lead_date,
+         CASE WHEN pr.campaign_key IS NOT NULL THEN 'app-paid' ELSE c.lead_source END AS lead_source,
+         coalesce(pr.campaign_key, c.campaign) AS campaign, c.city, c.cta_id, c.priority
+  FROM conformed c LEFT JOIN paid_records pr ON pr.record_id = c.record_id
+  UNION ALL
+  SELECT call_id, 'call', phone, lead_ts, lead_date, lead_source, NULL, city, -1, 2 FROM call_leads),
+channelled AS (
+  SELECT *, CASE WHEN contains({_SRC}, 'website') THEN 'website' WHEN priority = 1 THEN 'referral'
+                 WHEN contains({_SRC}, 'sms') THEN 'sms' WHEN contains({_SRC}, 'google') THEN 'google'
+                 ELSE {_SRC} END AS channel
+  FROM master_events WHERE lead_date < {AS_OF}),
+per_channel AS (
+  SELECT *, coalesce(contains({_SRC}, 'app'), false) AS is_app,
+         CASE WHEN coalesce(contains({_SRC}, 'app'), false) AND NOT contains({_SRC}, 'fb') THEN 'applead'
+              ELSE {_SRC} END AS lead_type
+  FROM channelled
+  QUALIFY row_number() OVER (PARTITION BY phone, lead_date, channel ORDER BY priority, lead_ts, record_id) = 1),
+app_winners AS (
+  SELECT * FROM per_channel WHERE is_app
+  QUALIFY row_number() OVER (PARTITION BY phone, lead_date, lead_type ORDER BY priority, lead_ts, record_id) = 1),
+master AS (
+  SELECT * FROM per_channel WHERE NOT is_app
+  UNION ALL
+  SELECT * FROM app_winners)"""
+
+LEAD_MASTER = with_ctes(FORMS, EVENTS, ACCOUNT_BY_TOKEN, IDENTITY, PAID_CTES, CONFORMED_CTE, CALL_LEADS_CTE,
+                        MASTER_CTES) + """
+SELECT phone, lead_date, channel, lead_type, record_id, feed, lead_ts, lead_source, campaign, city, cta_id, priority
+FROM master
+"""
+
 APP_CREDIT = with_ctes(FORMS, EVENTS, IDENTITY, """inst_phone AS (
   SELECT phone, min(first_install) AS install FROM identity GROUP BY phone),
 lead_times AS (

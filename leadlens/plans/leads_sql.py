@@ -47,22 +47,25 @@ FROM forms f LEFT JOIN acc_with_phone a ON a.phone_token = f.phone_token
 WHERE {phone('f.phone')} IS NULL AND f.phone_token IS NOT NULL
 """
 
-CONFORMED_FEEDS = with_ctes(FORMS, EVENTS, f"""first_install AS (
+CONFORMED_CTE = f"""first_install AS (
   SELECT {phone('a.phone')} AS phone, min(CAST(i.install_ts AS DATE)) AS first_install
   FROM app_installs i JOIN app_accounts a ON a.user_id = i.user_id
-  WHERE {phone('a.phone')} IS NOT NULL GROUP BY 1)""") + """
-SELECT e.record_id, e.feed, e.phone, e.lead_ts, e.lead_date,
-       CASE WHEN lower(trim(e.lead_source)) = 'digital-journey' THEN 'google' ELSE e.lead_source END AS lead_source,
-       CASE WHEN lower(trim(e.lead_source)) = 'digital-journey' THEN 'digital-journey' ELSE e.campaign END
-         AS campaign,
-       e.city, e.cta_id,
-       CASE WHEN e.feed = 'referral' THEN 1
-            WHEN e.feed IN ('app', 'app_request')
-                 AND (fi.first_install IS NULL OR fi.first_install > e.lead_date) THEN 3
-            ELSE 2 END AS priority
-FROM events e LEFT JOIN first_install fi ON fi.phone = e.phone
-WHERE e.phone IS NOT NULL
-"""
+  WHERE {phone('a.phone')} IS NOT NULL GROUP BY 1),
+conformed AS (
+  SELECT e.record_id, e.feed, e.phone, e.lead_ts, e.lead_date,
+         CASE WHEN lower(trim(e.lead_source)) = 'digital-journey' THEN 'google' ELSE e.lead_source END
+           AS lead_source,
+         CASE WHEN lower(trim(e.lead_source)) = 'digital-journey' THEN 'digital-journey' ELSE e.campaign END
+           AS campaign,
+         e.city, e.cta_id,
+         CASE WHEN e.feed = 'referral' THEN 1
+              WHEN e.feed IN ('app', 'app_request')
+                   AND (fi.first_install IS NULL OR fi.first_install > e.lead_date) THEN 3
+              ELSE 2 END AS priority
+  FROM events e LEFT JOIN first_install fi ON fi.phone = e.phone
+  WHERE e.phone IS NOT NULL)"""
+
+CONFORMED_FEEDS = with_ctes(FORMS, EVENTS, CONFORMED_CTE) + "SELECT * FROM conformed\n"
 
 ACCOUNT_LEADS = with_ctes(FORMS, ACCOUNT_BY_TOKEN) + f"""
 SELECT f.record_id, coalesce({phone('f.phone')}, a.account_phone) AS phone, f.created_at AS lead_ts,
