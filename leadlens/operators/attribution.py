@@ -142,15 +142,17 @@ def customer_new_repeat(daily: DataFrame, visits: DataFrame) -> DataFrame:
                           .otherwise("New"))
 
 
-def funnel_staging(events: DataFrame, requests: DataFrame, visits: DataFrame) -> DataFrame:
+def funnel_staging(events: DataFrame, requests: DataFrame, visits: DataFrame,
+                   carry: Sequence[str] = ()) -> DataFrame:
     """Every lead-to-request and request-to-loan path.
 
     A lead record pairs with every request of its phone made on or after its
     day, and a request with every completed loan of its phone on or after the
     request day.  Rows multiply by design: the output is the path table.
     The joins are equi-joins on the phone with a residual date condition.
+    ``carry`` names lead columns passed through to every path of the lead.
     """
-    e = events.filter(F.col("phone").isNotNull()).select("record_id", "phone", "lead_date")
+    e = events.filter(F.col("phone").isNotNull()).select("record_id", "phone", "lead_date", *carry)
     rp = request_phones(requests).join(
         requests.select("request_id", F.to_date("created_at").alias("request_date"),
                         F.col("status").alias("request_status"), "preferred_date"), "request_id")
@@ -163,7 +165,7 @@ def funnel_staging(events: DataFrame, requests: DataFrame, visits: DataFrame) ->
     rl = (req_ph.join(lp, (req_ph.req_phone == lp.phone) & (lp.visit_date >= req_ph.request_date))
                 .select("request_id", "txn_id", "visit_date").distinct())
     out = lr.join(rl, "request_id", "left")
-    return out.select("record_id", "phone", "lead_date", "request_id", "request_date",
+    return out.select("record_id", *carry, "phone", "lead_date", "request_id", "request_date",
                       "request_status", "txn_id", "visit_date", "preferred_date")
 
 

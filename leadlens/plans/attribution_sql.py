@@ -125,7 +125,10 @@ txn_campaign AS (
 TXN_CAMPAIGN = with_ctes(*LEAD_CHAIN, CAMPAIGN_DIM, FALLBACK, LEADS_WITH_BUCKET, LOANS, TXN_CAMPAIGN_CTE) + \
     "SELECT * FROM txn_campaign\n"
 
-STAGING_CTE = """req_ph AS (
+def staging_cte(leads: str = "events", carry: tuple[str, ...] = ()) -> str:
+    """Every lead-request-loan path of the lead rows in ``leads``."""
+    extra = "".join(f"e.{c}, " for c in carry)
+    return f"""req_ph AS (
   SELECT request_id, req_date, status, preferred_date, phone1 AS phone FROM reqs WHERE phone1 IS NOT NULL
   UNION ALL
   SELECT request_id, req_date, status, preferred_date, phone2 FROM reqs WHERE phone2 IS NOT NULL),
@@ -137,13 +140,16 @@ req_loans AS (
   SELECT DISTINCT r.request_id, l.txn_id, l.visit_date
   FROM req_ph r JOIN loan_ph l ON l.ph = r.phone AND l.visit_date >= r.req_date),
 staging AS (
-  SELECT e.record_id, e.phone, e.lead_date, r.request_id, r.req_date AS request_date,
+  SELECT e.record_id, {extra}e.phone, e.lead_date, r.request_id, r.req_date AS request_date,
          r.status AS request_status, rl.txn_id, rl.visit_date, r.preferred_date
-  FROM events e
+  FROM {leads} e
   LEFT JOIN req_ph r ON r.phone = e.phone AND r.req_date >= e.lead_date
   LEFT JOIN req_loans rl ON rl.request_id = r.request_id
   WHERE e.phone IS NOT NULL)"""
 
+
+STAGING_CTE = staging_cte()
+
 FUNNEL_PATHS = with_ctes(FORMS, EVENTS, REQS, LOANS, STAGING_CTE) + """
 SELECT record_id, phone, lead_date, request_id, request_date, request_status, txn_id, visit_date FROM staging
 """

@@ -174,9 +174,7 @@ def staging_funnel_build(spark: SparkSession, base: str) -> DataFrame:
     call_leads = ctx.call_leads.select(F.lit("call").alias("origin"), F.col("call_id").alias("record_id"),
                                        "phone", "lead_date")
     pool = forms.unionByName(call_leads)
-    paths = attr.funnel_staging(pool, ctx.t.visit_requests, ctx.t.loan_visits)
-    paths = paths.join(pool.select("record_id", "origin", "phone", "lead_date").distinct(),
-                       ["record_id", "phone", "lead_date"])
+    paths = attr.funnel_staging(pool, ctx.t.visit_requests, ctx.t.loan_visits, carry=("origin",))
     return sinks.full_refresh(paths, sinks.mart_path(spark, "staging_funnel"))
 
 
