@@ -113,15 +113,15 @@ SCH = """sch AS (
   FROM reqs WHERE lower(trim(status)) = 'scheduled')"""
 
 
-def last_touch(name: str, events: str) -> str:
-    """Credit ``events`` (phone, alt_phone, ev_date, ev_type, amount) to daily leads."""
+def last_touch(name: str, events: str, leads: str = "daily") -> str:
+    """Credit ``events`` (phone, alt_phone, ev_date, ev_type, amount) to the leads in ``leads``."""
     return f"""{name}_ph AS (
   SELECT phone AS mp, phone, alt_phone, ev_date, ev_type, amount FROM {events}
   UNION ALL
   SELECT alt_phone AS mp, phone, alt_phone, ev_date, ev_type, amount FROM {events}
   WHERE alt_phone IS NOT NULL AND alt_phone <> phone),
 {name}_cr AS (
-  SELECT e.*, (SELECT max(d.lead_date) FROM daily d WHERE d.phone = e.mp AND d.lead_date <= e.ev_date)
+  SELECT e.*, (SELECT max(d.lead_date) FROM {leads} d WHERE d.phone = e.mp AND d.lead_date <= e.ev_date)
          AS lead_date
   FROM {name}_ph e),
 {name} AS (
