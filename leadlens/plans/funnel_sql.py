@@ -115,19 +115,21 @@ SELECT phone, lead_date, lead_ts, first_call,
 FROM firsts
 """
 
-TALK_PROFILE = with_ctes(*LEAD_CHAIN, f"""calls AS (
+TALK_CTES = f"""talk_calls AS (
   SELECT {phone('phone')} AS phone, call_ts, talk_s FROM call_logs),
-first_lead AS (SELECT phone, min(lead_ts) AS first_ts FROM daily GROUP BY phone)""") + """
-SELECT c.phone, count(DISTINCT CAST(c.call_ts AS DATE)) AS days_called, count(*) AS attempts,
-       count(*) FILTER (WHERE c.talk_s > 0) AS successes,
-       count(*) FILTER (WHERE c.talk_s BETWEEN 1 AND 29) AS band_under_30,
-       count(*) FILTER (WHERE c.talk_s BETWEEN 30 AND 60) AS band_30_60,
-       count(*) FILTER (WHERE c.talk_s BETWEEN 60 AND 120) AS band_60_120,
-       count(*) FILTER (WHERE c.talk_s > 120) AS band_over_120,
-       CAST((epoch_us(min(c.call_ts)) - epoch_us(min(f.first_ts))) / 1000000.0 < 300 AS INTEGER) AS fast_tat
-FROM calls c JOIN first_lead f ON f.phone = c.phone
-GROUP BY c.phone
-"""
+first_lead AS (SELECT phone, min(lead_ts) AS first_ts FROM daily GROUP BY phone),
+talk AS (
+  SELECT c.phone, count(DISTINCT CAST(c.call_ts AS DATE)) AS days_called, count(*) AS attempts,
+         count(*) FILTER (WHERE c.talk_s > 0) AS successes,
+         count(*) FILTER (WHERE c.talk_s BETWEEN 1 AND 29) AS band_under_30,
+         count(*) FILTER (WHERE c.talk_s BETWEEN 30 AND 60) AS band_30_60,
+         count(*) FILTER (WHERE c.talk_s BETWEEN 60 AND 120) AS band_60_120,
+         count(*) FILTER (WHERE c.talk_s > 120) AS band_over_120,
+         CAST((epoch_us(min(c.call_ts)) - epoch_us(min(f.first_ts))) / 1000000.0 < 300 AS INTEGER) AS fast_tat
+  FROM talk_calls c JOIN first_lead f ON f.phone = c.phone
+  GROUP BY c.phone)"""
+
+TALK_PROFILE = with_ctes(*LEAD_CHAIN, TALK_CTES) + "SELECT * FROM talk\n"
 
 LATEST_OUTCOME = with_ctes(*LEAD_CHAIN, OUTCOMES, """latest AS (
   SELECT phone, outcome, call_ts FROM disp WHERE outcome IS NOT NULL
