@@ -140,11 +140,13 @@ SELECT phone, lead_date, min(lead_date) OVER (PARTITION BY phone) AS first_seen,
 FROM pool
 """
 
-JOURNEY_FLAGS = with_ctes(*LEAD_CHAIN, f"""journeys AS (
+JOURNEYS_CTE = f"""journeys AS (
   SELECT {phone('phone')} AS phone, CAST(created_at AS DATE) AS d, created_at, record_id, j
   FROM forms WHERE feed = 'journey' AND {phone('phone')} IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY {phone('phone')}, CAST(created_at AS DATE)
-                             ORDER BY created_at DESC, record_id DESC) = 1)""") + f"""
+                             ORDER BY created_at DESC, record_id DESC) = 1)"""
+
+JOURNEY_FLAGS = with_ctes(*LEAD_CHAIN, JOURNEYS_CTE) + f"""
 SELECT d.phone, d.lead_date, jr.record_id AS journey_record_id,
        CASE WHEN jr.j IS NOT NULL THEN lower(trim({jf('loan_type', 'jr.j')})) END
          AS loan_type,
@@ -157,9 +159,11 @@ SELECT d.phone, d.lead_date, jr.record_id AS journey_record_id,
 FROM daily d LEFT JOIN journeys jr ON jr.phone = d.phone AND jr.d = d.lead_date
 """
 
-ASSIGNMENT_FLAGS = with_ctes(*LEAD_CHAIN, f"""assigned AS (
+ASSIGNED_CTE = f"""assigned AS (
   SELECT DISTINCT {phone('phone')} AS phone, CAST(created_at AS DATE) AS d FROM forms
-  WHERE trim(assigned_to) <> '' AND {phone('phone')} IS NOT NULL)""") + """
+  WHERE trim(assigned_to) <> '' AND {phone('phone')} IS NOT NULL)"""
+
+ASSIGNMENT_FLAGS = with_ctes(*LEAD_CHAIN, ASSIGNED_CTE) + """
 SELECT phone, lead_date, same_day_assign, adjacent_day_assign,
        greatest(same_day_assign, adjacent_day_assign) AS any_assign
 FROM (
