@@ -34,6 +34,7 @@ def asof_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
     (null without a match), so its fields always come from the same row.
     Right rows at the same time are broken by ``right_order`` (the last one
     wins backward, the first one forward); give unique right times otherwise.
+    Rows with a null key or time never match.
     """
     lcols = left.columns
     payload_cols = [_c(p) for p in payload]
@@ -66,7 +67,9 @@ def asof_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     else:
         raise ValueError(f"direction must be backward or forward, not {direction!r}")
-    return (u.withColumn(out, F.last("_r", ignorenulls=True).over(w))
+    # A left row without a time matches nothing, wherever its null sorts.
+    match = F.when(F.col("_t").isNotNull(), F.last("_r", ignorenulls=True).over(w))
+    return (u.withColumn(out, match)
              .filter(F.col("_side") == 1)
              .select(*[F.col(f"_l.{c}").alias(c) for c in lcols], F.col(out)))
 
