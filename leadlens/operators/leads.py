@@ -365,11 +365,11 @@ def assignment_flags(forms: DataFrame, daily: DataFrame, offset: int = -1) -> Da
                       F.greatest(s, a).alias("any_assign"))
 
 
-def audit_missing_leads(events: DataFrame, reference_feed: str = "landing_page") -> DataFrame:
-    """First lead per phone-day that the reference feed does not hold."""
+def audit_missing_leads(events: DataFrame, landing_feed: str = "landing_page") -> DataFrame:
+    """First lead per phone-day that the landing-page feed does not hold."""
     e = events.filter(F.col("phone").isNotNull())
-    present = e.filter(F.col("feed") == reference_feed).select("phone", "lead_date").distinct()
-    rest = e.filter(F.col("feed") != reference_feed).join(present, ["phone", "lead_date"], "left_anti")
+    present = e.filter(F.col("feed") == landing_feed).select("phone", "lead_date").distinct()
+    rest = e.filter(F.col("feed") != landing_feed).join(present, ["phone", "lead_date"], "left_anti")
     return first_per_key(rest, ["phone", "lead_date"], [("lead_ts", "asc"), ("record_id", "asc")],
                          ["record_id", "lead_ts", "feed", "lead_source"])
 

@@ -51,6 +51,10 @@ def rows_of_sql(con, sql: str) -> tuple[list[str], Counter]:
     return cols, Counter(tuple(canon(v) for v in r) for r in cur.fetchall())
 
 
+def _sort_key(row) -> tuple:
+    return tuple("" if x is None else str(x) for x in row)
+
+
 def assert_same(df, con, sql: str, show: int = 6) -> None:
     scols, srows = rows_of_spark(df)
     dcols, drows = rows_of_sql(con, sql)
@@ -58,9 +62,8 @@ def assert_same(df, con, sql: str, show: int = 6) -> None:
     if srows != drows:
         only_s = list((srows - drows).elements())
         only_d = list((drows - srows).elements())
-        key = lambda r: tuple("" if x is None else str(x) for x in r)
         msg = [f"{len(only_s)} rows only in spark, {len(only_d)} only in duckdb "
                f"(spark {sum(srows.values())}, duckdb {sum(drows.values())})"]
-        msg += ["spark : " + repr(r) for r in sorted(only_s, key=key)[:show]]
-        msg += ["duckdb: " + repr(r) for r in sorted(only_d, key=key)[:show]]
+        msg += ["spark : " + repr(r) for r in sorted(only_s, key=_sort_key)[:show]]
+        msg += ["duckdb: " + repr(r) for r in sorted(only_d, key=_sort_key)[:show]]
         raise AssertionError("\n".join(msg))
