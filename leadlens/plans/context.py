@@ -4,11 +4,12 @@
 layer (lead events, daily leads, credited conversions, call windows, bureau
 lines, ...) at most once per context, as a lazy DataFrame.
 
-Almost every job starts from the parsed lead events and the daily leads, and
-reaches them through several branches that Catalyst prunes differently (so
-their exchanges are not reused).  With ``stage`` on (the default) these two
-layers are written once per context under the warehouse folder and read back,
-so the largest feed is parsed once per job rather than once per branch.
+The parsed lead events and the daily leads, which almost every job starts
+from, are shared layers (``leadlens.plans.layers``): built once per session
+and input snapshot, stored under the warehouse when the lead feed is large
+and persisted when it is small.  The size test is Catalyst's estimate of the
+feed scan against ``spark.leadlens.stageMinBytes`` (default 1 GiB); ``stage``
+forces storing (True) or plain lazy layers (False).
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from leadlens.operators import attribution as attr
 from leadlens.operators import bureau, calls, campaigns, installs, leads
-from leadlens.sources import sinks
+from leadlens.plans import layers
 from leadlens.sources.tables import TableSet
 
 DEFAULT_AS_OF = dt.date(2024, 6, 30)
@@ -37,6 +38,7 @@ class LeadContext:
         self.base = base
         self.as_of = as_of
         self.t = TableSet(spark, base)
+        self.share = stage is not False
         self.stage = self._large_feed() if stage is None else stage
 
     def _large_feed(self) -> bool:
@@ -44,23 +46,27 @@ class LeadContext:
         stats = self.t.form_leads._jdf.queryExecution().optimizedPlan().stats()
         return int(str(stats.sizeInBytes())) >= limit
 
-    def _stage(self, df: DataFrame, name: str) -> DataFrame:
-        return sinks.stage(df, name) if self.stage else df
+    def _shared(self, name: str, build) -> DataFrame:
+        if not self.share:
+            return build()
+        key = (self.as_of, layers.input_snapshot(self.spark, self.t.form_leads))
+        return layers.shared_layer(self.spark, key, name, self.stage, build)
 
     # ------------------------------------------------------------ leads
     @cached_property
     def events_all(self) -> DataFrame:
         """Lead events for consumers that do not depend on repeats (min, max, distinct)."""
-        return self.events if self.stage else leads.parse_forms(self.t.form_leads, distinct=False)
+        return self.events if self.share else leads.parse_forms(self.t.form_leads, distinct=False)
 
     @cached_property
     def events(self) -> DataFrame:
         """Lead events, one per record id."""
-        return self._stage(leads.parse_forms(self.t.form_leads), "lead_events")
+        return self._shared("lead_events", lambda: leads.parse_forms(self.t.form_leads))
 
     @cached_property
     def daily(self) -> DataFrame:
-        return self._stage(leads.dedup_daily(self.events_all, self.as_of, extra=("record_source",)), "daily_leads")
+        return self._shared("daily_leads",
+                            lambda: leads.dedup_daily(self.events_all, self.as_of, extra=("record_source",)))
 
     @cached_property
     def call_leads(self) -> DataFrame:

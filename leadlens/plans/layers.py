@@ -1,0 +1,62 @@
+"""Shared lead layers, built once per input snapshot and session.
+
+Almost every job starts from the parsed lead events and the daily leads.
+Within one job several branches read them, and Catalyst prunes each branch
+differently, so Spark does not reuse their exchanges; across jobs run in one
+session the same layers are rebuilt again.  ``shared_layer`` builds a layer
+once per session, input snapshot (the feed's files with their sizes and
+modification times) and parameters:
+
+* a large feed (see ``LeadContext``) is written under the shared warehouse
+  folder and read back, so it survives lost executors and is scanned with
+  column pruning;
+* a small feed is persisted in memory (spilling to disk), which is cheaper
+  than a write and a read.
+
+At most ``MAX_LAYERS`` layers are kept; the oldest is released first.  A
+changed input file changes the snapshot, so a stale layer is never served.
+"""
+
+from __future__ import annotations
+
+from collections import OrderedDict
+from collections.abc import Callable
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
+
+from leadlens.sources import sinks
+
+MAX_LAYERS = 8
+
+_layers: OrderedDict[tuple, tuple[DataFrame, bool]] = OrderedDict()
+
+
+def input_snapshot(spark: SparkSession, df: DataFrame) -> tuple:
+    """The files behind ``df`` with their sizes and modification times."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for f in sorted(df.inputFiles()):
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        status = path.getFileSystem(conf).getFileStatus(path)
+        out.append((f, status.getLen(), status.getModificationTime()))
+    return tuple(out)
+
+
+def shared_layer(spark: SparkSession, key: tuple, name: str, store: bool,
+                 build: Callable[[], DataFrame]) -> DataFrame:
+    """The layer for ``key``: built, then stored (``store``) or persisted, once per session."""
+    full_key = (spark.sparkContext.applicationId, name, store, *key)
+    hit = _layers.get(full_key)
+    if hit is not None:
+        _layers.move_to_end(full_key)
+        return hit[0]
+    df = build()
+    layer = sinks.stage(df, name) if store else df.persist(StorageLevel.MEMORY_AND_DISK)
+    _layers[full_key] = (layer, not store)
+    while len(_layers) > MAX_LAYERS:
+        _, (old, persisted) = _layers.popitem(last=False)
+        if persisted:
+            old.unpersist()
+    return layer
