@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadlens.functions.phones import phone_key
-from leadlens.operators.ranking import first_per_key, flag
+from leadlens.operators.ranking import first_per_key, flag, micros
 from leadlens.operators.temporal import asof_join
 
 PREINSTALL_DAYS = 14
@@ -85,7 +85,8 @@ def preinstall_touches(identity: DataFrame, touches: DataFrame, days: int = PREI
                                             & (F.col("touch_ts") <= F.col("first_install")))
     per = j.groupBy(*keys, "touch_source").agg(F.max("touch_ts").alias("last_touch_ts"))
     w = Window.partitionBy(*keys)
-    latest = F.min(F.struct((-F.unix_micros(F.col("last_touch_ts").cast("timestamp_ltz"))).alias("t"),
+    ts_type = per.schema["last_touch_ts"].dataType
+    latest = F.min(F.struct((-micros(F.col("last_touch_ts"), ts_type)).alias("t"),
                             F.col("touch_source").alias("s"))).over(w)
     trail = F.array_join(F.array_sort(F.collect_set("touch_source").over(w)), " > ")
     out = per.withColumn("_latest", latest).withColumn("trail", trail)

@@ -24,6 +24,13 @@ def _as_col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def micros(col: Column, dtype: T.DataType) -> Column:
+    """Microseconds since 1970 of a timestamp, independent of the session time zone."""
+    if isinstance(dtype, T.TimestampNTZType):
+        return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), col)
+    return F.unix_micros(col)
+
+
 def _ascending_key(col: Column, dtype: T.DataType, descending: bool) -> Column | None:
     if not descending:
         return col
@@ -35,7 +42,7 @@ def _ascending_key(col: Column, dtype: T.DataType, descending: bool) -> Column |
     if isinstance(dtype, T.DateType):
         return -F.unix_date(col)
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return -F.unix_micros(col.cast("timestamp_ltz"))
+        return -micros(col, dtype)
     return None
 
 
