@@ -49,8 +49,8 @@ class LeadContext:
     def _shared(self, name: str, build) -> DataFrame:
         if not self.share:
             return build()
-        key = (self.as_of, layers.input_snapshot(self.spark, self.t.form_leads))
-        return layers.shared_layer(self.spark, key, name, self.stage, build)
+        snapshot = layers.input_snapshot(self.spark, self.t.form_leads)
+        return layers.shared_layer(self.spark, (self.as_of,), name, self.stage, build, snapshot)
 
     # ------------------------------------------------------------ leads
     @cached_property

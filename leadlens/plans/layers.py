@@ -14,7 +14,10 @@ modification times) and parameters:
   than a write and a read.
 
 At most ``MAX_LAYERS`` layers are kept; the oldest is released first.  A
-changed input file changes the snapshot, so a stale layer is never served.
+changed input file changes the snapshot.  Spark's cache matches cached data by
+plan, and a rewritten file keeps its path and so its plan, so the layers of
+older snapshots of the same files are released before a new one is built;
+otherwise Spark would serve their rows again.
 """
 
 from __future__ import annotations
@@ -32,6 +35,12 @@ MAX_LAYERS = 8
 _layers: OrderedDict[tuple, tuple[DataFrame, bool]] = OrderedDict()
 
 
+def _release(key: tuple) -> None:
+    old, persisted = _layers.pop(key)
+    if persisted:
+        old.unpersist()
+
+
 def input_snapshot(spark: SparkSession, df: DataFrame) -> tuple:
     """The files behind ``df`` with their sizes and modification times."""
     jvm = spark.sparkContext._jvm
@@ -45,18 +54,21 @@ def input_snapshot(spark: SparkSession, df: DataFrame) -> tuple:
 
 
 def shared_layer(spark: SparkSession, key: tuple, name: str, store: bool,
-                 build: Callable[[], DataFrame]) -> DataFrame:
-    """The layer for ``key``: built, then stored (``store``) or persisted, once per session."""
-    full_key = (spark.sparkContext.applicationId, name, store, *key)
+                 build: Callable[[], DataFrame], snapshot: tuple = ()) -> DataFrame:
+    """The layer for ``key`` and input ``snapshot``: built, then stored or persisted, once per session."""
+    app = spark.sparkContext.applicationId
+    full_key = (app, name, store, key, snapshot)
     hit = _layers.get(full_key)
     if hit is not None:
         _layers.move_to_end(full_key)
         return hit[0]
+    files = tuple(f[0] for f in snapshot)
+    for other in [k for k in _layers if k[0] == app and k[4] != snapshot
+                  and tuple(f[0] for f in k[4]) == files]:
+        _release(other)
     df = build()
     layer = sinks.stage(df, name) if store else df.persist(StorageLevel.MEMORY_AND_DISK)
     _layers[full_key] = (layer, not store)
     while len(_layers) > MAX_LAYERS:
-        _, (old, persisted) = _layers.popitem(last=False)
-        if persisted:
-            old.unpersist()
+        _release(next(iter(_layers)))
     return layer

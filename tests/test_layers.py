@@ -1,0 +1,33 @@
+"""Shared lead layers: reused for one input snapshot, rebuilt when a file changes, bounded in number."""
+
+from __future__ import annotations
+
+import os
+import time
+
+from leadlens.plans import layers
+from leadlens.plans.context import LeadContext
+from tests.tables import at, form, write_tables
+
+A = "9000000001"  # made-up phone for the test
+
+
+def test_layers_follow_the_input_snapshot(spark, tmp_path, odd):
+    base = write_tables(str(tmp_path / "t"), odd, form_leads=[form(1, A, at(1))])
+    first = LeadContext(spark, base).daily
+    assert LeadContext(spark, base).daily is first
+    assert [r.record_id for r in first.collect()] == [1]
+    time.sleep(1.1)
+    write_tables(str(tmp_path / "t"), odd, form_leads=[form(1, A, at(1)), form(2, A, at(1, 8))])
+    second = LeadContext(spark, base).daily
+    assert second is not first
+    assert [r.record_id for r in second.collect()] == [2]
+
+
+def test_layer_cache_is_bounded(spark):
+    built = [spark.range(3) for _ in range(layers.MAX_LAYERS + 4)]
+    kept = [layers.shared_layer(spark, ("bound-check", i), "probe", False, lambda df=df: df)
+            for i, df in enumerate(built)]
+    assert len(layers._layers) <= layers.MAX_LAYERS
+    assert not kept[0].is_cached and kept[-1].is_cached
+    assert os.environ.get("TEST_DATA_DIR")
