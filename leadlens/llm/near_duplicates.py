@@ -7,8 +7,10 @@ shingle that only one of two documents has changes one cell, so the number of
 cells that differ (the Hamming distance of the sketches) is at most the size
 of the sets' symmetric difference.  Linked documents differ by at most ``D``
 shingles, and by the pigeonhole principle they share a cell among the first
-``D + 1`` of each, whatever common order the cells are taken in.  A join on
-those cells finds every link, and an exact comparison of the sets confirms it.
+``D + 1`` of each, whatever common order the cells are taken in.  Each further
+cell taken on both sides is one more that they must share.  A join on those
+cells finds every link, their count rules out documents that only share a
+passage, and an exact comparison of the sets confirms the rest.
 
 Cells made only of widespread passages come last in that order.  The counts
 behind it decide how much work the join has, never what it finds.
@@ -34,6 +36,8 @@ from leadlens.sources.tables import read_table
 COUNTED_TOGETHER = 3_000_000
 WIDESPREAD = 200_000
 SMALLEST_SKETCH = 6
+#: One further cell for so many shingles.
+SPARE = 16
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -63,19 +67,29 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     shared = stage(shared.where("hub != last").drop("last"), "shared_cells")
 
     # First compare every document of a cell with the cell's smallest one, which settles groups of copies in linear
-    # time.  Then compare whatever is still apart.
-    tried = stage(shared.where("doc_id != hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct(),
-                  "pairs")
+    # time.  A pair's meetings are then spread over several such partners, so fewer are asked for.  Then compare whatever
+    # is still apart.
+    sizes = members.where("doc_id = first_id").select("doc_id", "n_shingles")
+    tried = stage(_likely(shared.where("doc_id != hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")),
+                          sizes, 4 * SPARE), "pairs")
     links = _confirmed(docs, tried)
     groups = connected_components(links)
-    apart = _still_apart(shared, groups, tried)
+    apart = _still_apart(shared, groups, tried, sizes)
     links = links.union(_confirmed(docs, apart))
     groups = connected_components(links)
     return members.join(groups, members.first_id == groups.node, "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "first_id").alias("component_id"))
 
 
-def _still_apart(shared: DataFrame, groups: DataFrame, tried: DataFrame) -> DataFrame:
+def _likely(meetings: DataFrame, sizes: DataFrame, spare: int = SPARE) -> DataFrame:
+    """Pairs ``a``, ``b`` of similar size that meet as often as linked sets must; ``meetings`` has a row for each cell."""
+    counted = meetings.groupBy("a", "b").agg(F.count("*").alias("cells"))
+    return counted.join(sizes.toDF("a", "size_a"), "a").join(sizes.toDF("b", "size_b"), "b").where(
+        f"100 * least(size_a, size_b) >= 80 * greatest(size_a, size_b) and "
+        f"cells > least(size_a, size_b) div {spare}").select("a", "b")
+
+
+def _still_apart(shared: DataFrame, groups: DataFrame, tried: DataFrame, sizes: DataFrame) -> DataFrame:
     """Pairs that share a cell, lie in different groups and were not compared yet."""
     placed = shared.join(groups, shared.doc_id == groups.node, "left").select(
         "cell", "doc_id", F.coalesce("component", "doc_id").alias("group"))
@@ -83,7 +97,7 @@ def _still_apart(shared: DataFrame, groups: DataFrame, tried: DataFrame) -> Data
     placed = stage(placed.join(mixed.select("cell"), "cell", "left_semi"), "placed_cells")
     left = placed.toDF("cell", "a", "group_a")
     right = placed.toDF("cell", "b", "group_b")
-    pairs = left.join(right, "cell").where("a < b and group_a != group_b").select("a", "b").distinct()
+    pairs = _likely(left.join(right, "cell").where("a < b and group_a != group_b").select("a", "b"), sizes)
     return stage(pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
 
 
@@ -163,7 +177,8 @@ def join_cells(found: np.ndarray, common: tuple[np.ndarray, np.ndarray]) -> np.n
     if largest >= 2 ** (band + 1):
         bands.append((band + 1, largest))
     # With a Jaccard similarity of 0.8, sets of a and b shingles differ by at most (a + b) / 9 of them.
-    return np.concatenate([_first_cells(found, rank, i, (size + partner) // 9 + 1) for i, partner in bands])
+    return np.concatenate([_first_cells(found, rank, i, (size + partner) // 9 + 1 + size // SPARE)
+                           for i, partner in bands])
 
 
 def _first_cells(found: np.ndarray, rank: np.ndarray, band: int, wanted: int) -> np.ndarray:
