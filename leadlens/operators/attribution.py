@@ -163,8 +163,8 @@ def funnel_staging(events: DataFrame, requests: DataFrame, visits: DataFrame,
                .distinct())
     req_ph = rp.select("request_id", F.col("phone").alias("req_phone"), "request_date").distinct()
     rl = (req_ph.join(lp, (req_ph.req_phone == lp.phone) & (lp.visit_date >= req_ph.request_date))
-                .select("request_id", "txn_id", "visit_date").distinct())
-    out = lr.join(rl, "request_id", "left")
+                .select("request_id", "phone", "txn_id", "visit_date").distinct())
+    out = lr.join(rl, ["request_id", "phone"], "left")
     return out.select("record_id", *carry, "phone", "lead_date", "request_id", "request_date",
                       "request_status", "txn_id", "visit_date", "preferred_date")
 

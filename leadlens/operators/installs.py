@@ -46,12 +46,12 @@ def app_leads(events: DataFrame) -> DataFrame:
 def paid_split(app_events: DataFrame, identity: DataFrame) -> DataFrame:
     """One app lead per phone-day; paid when a campaign install came on or before that day."""
     leads = first_per_key(app_events, ["phone", "lead_date"], [("lead_ts", "asc"), ("record_id", "asc")],
-                          ["record_id"])
+                          ["record_id", "lead_ts"])
     inst = identity.withColumn("d", F.to_date("first_install"))
     inst = first_per_key(inst, ["phone", "d"], [("first_install", "desc"), ("campaign_key", "asc")],
                          ["campaign_key"])
     m = asof_join(leads, inst, "phone", "phone", "lead_date", "d", [F.col("campaign_key")], out="m")
-    return m.select("phone", "lead_date", "record_id", flag(F.col("m").isNotNull()).alias("paid"),
+    return m.select("phone", "lead_date", "lead_ts", "record_id", flag(F.col("m").isNotNull()).alias("paid"),
                     F.col("m.campaign_key").alias("campaign"))
 
 

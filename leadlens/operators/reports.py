@@ -71,28 +71,31 @@ def cohort_calendar(funnel_bucket: DataFrame) -> DataFrame:
 
 
 def conversion_speed(funnel: DataFrame, customer_type: DataFrame) -> DataFrame:
-    """Schedules and loans by city, source and day: calendar, cohort, same day, same week."""
+    """Schedules and loans by city, source and day: calendar, cohort, same day, same week.
+
+    A lead counts on its own day, and its schedule and loan on theirs.
+    """
     f = (funnel.join(customer_type.select("phone", "lead_date", "customer_type"), ["phone", "lead_date"], "left")
                .withColumn("city_name", normalize_city("city")))
-    keys = ["city_name", "lead_source"]
     sch, txn = F.col("sch") == 1, F.col("txn") == 1
-    cohort = f.groupBy(*keys, F.col("lead_date").alias("d")).agg(
-        F.count(F.lit(1)).alias("leads"),
-        F.sum(flag(sch)).alias("sch_cohort"), F.sum(flag(txn)).alias("txn_cohort"),
-        F.sum(flag(sch & (F.col("sch_date") == F.col("lead_date")))).alias("sch_same_day"),
-        F.sum(flag(txn & (F.col("txn_date") == F.col("lead_date")))).alias("txn_same_day"),
-        F.sum(flag(sch & (week_start("sch_date") == week_start("lead_date")))).alias("sch_same_week"),
-        F.sum(flag(txn & (week_start("txn_date") == week_start("lead_date")))).alias("txn_same_week"),
-        F.sum(flag(txn & (F.col("customer_type") == "New"))).alias("txn_new"),
-        F.sum(flag(txn & (F.col("customer_type") == "Repeat"))).alias("txn_repeat"))
-    cal_s = f.filter(sch).groupBy(*keys, F.col("sch_date").alias("d")).agg(F.count(F.lit(1)).alias("sch_on_date"))
-    cal_t = f.filter(txn).groupBy(*keys, F.col("txn_date").alias("d")).agg(F.count(F.lit(1)).alias("txn_on_date"))
-    cal = cal_s.join(cal_t, [*keys, "d"], "full")
-    out = cohort.join(cal, [*keys, "d"], "full")
-    counts = ["leads", "sch_on_date", "txn_on_date", "sch_cohort", "txn_cohort", "sch_same_day", "txn_same_day",
-              "sch_same_week", "txn_same_week", "txn_new", "txn_repeat"]
-    return out.select(F.col("city_name").alias("city"), "lead_source", "d",
-                      *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
+    days = F.array_compact(F.array(
+        F.struct(F.lit("lead").alias("kind"), F.col("lead_date").alias("d")),
+        F.when(sch, F.struct(F.lit("sch").alias("kind"), F.col("sch_date").alias("d"))),
+        F.when(txn, F.struct(F.lit("txn").alias("kind"), F.col("txn_date").alias("d")))))
+    rows = f.withColumn("day", F.explode(days))
+    lead = F.col("day.kind") == "lead"
+    counts = {
+        "leads": lead, "sch_on_date": F.col("day.kind") == "sch", "txn_on_date": F.col("day.kind") == "txn",
+        "sch_cohort": lead & sch, "txn_cohort": lead & txn,
+        "sch_same_day": lead & sch & (F.col("sch_date") == F.col("lead_date")),
+        "txn_same_day": lead & txn & (F.col("txn_date") == F.col("lead_date")),
+        "sch_same_week": lead & sch & (week_start("sch_date") == week_start("lead_date")),
+        "txn_same_week": lead & txn & (week_start("txn_date") == week_start("lead_date")),
+        "txn_new": lead & txn & (F.col("customer_type") == "New"),
+        "txn_repeat": lead & txn & (F.col("customer_type") == "Repeat"),
+    }
+    return rows.groupBy(F.col("city_name").alias("city"), "lead_source", F.col("day.d").alias("d")).agg(
+        *(F.count_if(counted).alias(name) for name, counted in counts.items()))
 
 
 def brand_organic(daily_bucket: DataFrame, customer_type: DataFrame, funnel: DataFrame) -> DataFrame:
@@ -156,7 +159,7 @@ def latest_status(events: DataFrame, requests: DataFrame, visits: DataFrame, sta
 
 
 def converter_audience(requests: DataFrame, visits: DataFrame) -> DataFrame:
-    """Phones with a schedule or a completed loan; the loan's type wins."""
+    """Phones with a schedule or a completed loan; the loan's type wins if it is known."""
     sched = requests.filter(F.lower(F.trim("status")) == "scheduled").select(
         "request_id", "created_at", F.lower(F.trim("loan_type")).alias("loan_type"))
     sp = request_phones(requests).join(sched, "request_id")
@@ -168,7 +171,7 @@ def converter_audience(requests: DataFrame, visits: DataFrame) -> DataFrame:
             .join(t.withColumnRenamed("loan_type", "t_type").withColumn("has_txn", F.lit(1)), "phone", "full"))
     return out.select("phone", F.coalesce("has_sch", F.lit(0)).alias("has_sch"),
                       F.coalesce("has_txn", F.lit(0)).alias("has_txn"),
-                      F.when(F.col("has_txn") == 1, F.col("t_type")).otherwise(F.col("s_type")).alias("loan_type"))
+                      F.coalesce("t_type", "s_type").alias("loan_type"))
 
 
 def conversion_delay(events: DataFrame, requests: DataFrame, visits: DataFrame) -> DataFrame:

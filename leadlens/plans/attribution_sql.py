@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from leadlens.plans.funnel_sql import CAMPAIGN_DIM, FALLBACK
-from leadlens.plans.leads_sql import ACCOUNT_BY_TOKEN, CALL_LEADS_CTE, CONFORMED_CTE
+from leadlens.plans.leads_sql import ACCOUNT_BY_TOKEN, CALL_LEADS_CTE, RESOLVED_CTE
 from leadlens.plans.sql_parts import (AS_OF, EVENTS, FORMS, LEAD_CHAIN, LOANS, REQS, SCH, iso_week, phone,
                                       with_ctes)
 
@@ -137,14 +137,14 @@ loan_ph AS (
   UNION
   SELECT txn_id, visit_date, alt_phone FROM loans WHERE alt_phone IS NOT NULL),
 req_loans AS (
-  SELECT DISTINCT r.request_id, l.txn_id, l.visit_date
+  SELECT DISTINCT r.request_id, r.phone, l.txn_id, l.visit_date
   FROM req_ph r JOIN loan_ph l ON l.ph = r.phone AND l.visit_date >= r.req_date),
 staging AS (
   SELECT e.record_id, {extra}e.phone, e.lead_date, r.request_id, r.req_date AS request_date,
          r.status AS request_status, rl.txn_id, rl.visit_date, r.preferred_date
   FROM {leads} e
   LEFT JOIN req_ph r ON r.phone = e.phone AND r.req_date >= e.lead_date
-  LEFT JOIN req_loans rl ON rl.request_id = r.request_id
+  LEFT JOIN req_loans rl ON rl.request_id = r.request_id AND rl.phone = e.phone
   WHERE e.phone IS NOT NULL)"""
 
 
@@ -218,7 +218,7 @@ master AS (
   UNION ALL
   SELECT * FROM app_winners)"""
 
-LEAD_MASTER = with_ctes(FORMS, EVENTS, ACCOUNT_BY_TOKEN, IDENTITY, PAID_CTES, CONFORMED_CTE, CALL_LEADS_CTE,
+LEAD_MASTER = with_ctes(FORMS, EVENTS, ACCOUNT_BY_TOKEN, IDENTITY, PAID_CTES, RESOLVED_CTE, CALL_LEADS_CTE,
                         MASTER_CTES) + """
 SELECT phone, lead_date, channel, lead_type, record_id, feed, lead_ts, lead_source, campaign, city, cta_id, priority
 FROM master

@@ -4,12 +4,8 @@
 layer (lead events, daily leads, credited conversions, call windows, bureau
 lines, ...) at most once per context, as a lazy DataFrame.
 
-The parsed lead events and the daily leads, which almost every job starts
-from, are shared layers (``leadlens.plans.layers``): built once per session
-and input snapshot, stored under the warehouse when the lead feed is large
-and persisted when it is small.  The size test is Catalyst's estimate of the
-feed scan against ``spark.leadlens.stageMinBytes`` (default 1 GiB); ``stage``
-forces storing (True) or plain lazy layers (False).
+The parsed lead events and the daily leads, which many branches of a job read,
+are written once per context to the cluster's shared storage and read back.
 """
 
 from __future__ import annotations
@@ -22,51 +18,29 @@ from pyspark.sql import functions as F
 
 from leadlens.operators import attribution as attr
 from leadlens.operators import bureau, calls, campaigns, installs, leads
-from leadlens.plans import layers
+from leadlens.sources.scratch import stage
 from leadlens.sources.tables import TableSet
 
 DEFAULT_AS_OF = dt.date(2024, 6, 30)
-STAGE_MIN_BYTES_CONF = "spark.leadlens.stageMinBytes"
-STAGE_MIN_BYTES = 1 << 30
 BUCKET_COLUMNS = ("bucket", "channel_group", "channel_grouping", "search_bucket", "type", "sub_bucket", "mapped")
 
 
 class LeadContext:
-    def __init__(self, spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF,
-                 stage: bool | None = None):
+    def __init__(self, spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF):
         self.spark = spark
         self.base = base
         self.as_of = as_of
         self.t = TableSet(spark, base)
-        self.share = stage is not False
-        self.stage = self._large_feed() if stage is None else stage
-
-    def _large_feed(self) -> bool:
-        limit = int(self.spark.conf.get(STAGE_MIN_BYTES_CONF, str(STAGE_MIN_BYTES)))
-        stats = self.t.form_leads._jdf.queryExecution().optimizedPlan().stats()
-        return int(str(stats.sizeInBytes())) >= limit
-
-    def _shared(self, name: str, build) -> DataFrame:
-        if not self.share:
-            return build()
-        snapshot = layers.input_snapshot(self.spark, self.t.form_leads)
-        return layers.shared_layer(self.spark, (self.as_of,), name, self.stage, build, snapshot)
 
     # ------------------------------------------------------------ leads
-    @cached_property
-    def events_all(self) -> DataFrame:
-        """Lead events for consumers that do not depend on repeats (min, max, distinct)."""
-        return self.events if self.share else leads.parse_forms(self.t.form_leads, distinct=False)
-
     @cached_property
     def events(self) -> DataFrame:
         """Lead events, one per record id."""
-        return self._shared("lead_events", lambda: leads.parse_forms(self.t.form_leads))
+        return stage(leads.parse_forms(self.t.form_leads), "lead_events")
 
     @cached_property
     def daily(self) -> DataFrame:
-        return self._shared("daily_leads",
-                            lambda: leads.dedup_daily(self.events_all, self.as_of, extra=("record_source",)))
+        return stage(leads.dedup_daily(self.events, self.as_of, extra=("record_source",)), "daily_leads")
 
     @cached_property
     def call_leads(self) -> DataFrame:
@@ -147,7 +121,7 @@ class LeadContext:
     # ------------------------------------------------------------ bureau
     @cached_property
     def lead_phones(self) -> DataFrame:
-        return self.events_all.filter(F.col("phone").isNotNull()).select("phone")
+        return self.events.filter(F.col("phone").isNotNull()).select("phone")
 
     @cached_property
     def bureau_clean(self) -> DataFrame:

@@ -23,7 +23,7 @@ def _app_events(ctx: LeadContext) -> DataFrame:
 def app_paid_split(spark: SparkSession, base: str) -> DataFrame:
     """One app lead per phone-day, paid or not."""
     ctx = LeadContext(spark, base)
-    return installs.paid_split(_app_events(ctx), ctx.identity)
+    return installs.paid_split(_app_events(ctx), ctx.identity).drop("lead_ts")
 
 
 def app_vs_other_credit(spark: SparkSession, base: str) -> DataFrame:
@@ -59,9 +59,7 @@ def app_funnel(spark: SparkSession, base: str) -> DataFrame:
     push = attr.last_touch(app, pushes)
     sch = attr.last_touch(app, attr.schedule_events(req))
     txn = attr.last_touch(app, attr.loan_events(ctx.daily_txns))
-    lead_rows = app.join(ctx.daily.select("phone", "lead_date", "lead_ts"), ["phone", "lead_date"], "left")
-    lead_rows = lead_rows.withColumn("lead_ts", F.coalesce("lead_ts", F.col("lead_date").cast("timestamp_ntz")))
-    effort = calls.call_effort(calls.lead_windows(lead_rows), ctx.t.call_logs)
+    effort = calls.call_effort(calls.lead_windows(app), ctx.t.call_logs)
     out = (app.join(push.select("phone", "lead_date", F.col("txn_date").alias("push_date")), ["phone", "lead_date"], "left")
               .join(sch.select("phone", "lead_date", F.col("txn_date").alias("sch_date")), ["phone", "lead_date"], "left")
               .join(txn.select("phone", "lead_date", "txn_date", "txn_type", "amount"), ["phone", "lead_date"], "left")

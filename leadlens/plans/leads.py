@@ -90,12 +90,14 @@ def leads_dedup_channel(spark: SparkSession, base: str) -> DataFrame:
 def lead_master_events(ctx: LeadContext) -> DataFrame:
     """Conformed form leads plus call leads, with paid app leads marked.
 
+    Masked phones are resolved first, so app leads that carry only a token
+    compete too.
     App leads whose phone-day has a campaign install on or before it take the
     install's campaign and source ``app-paid`` so they compete as paid app.
     """
-    conformed = ctx.conformed
-    app = installs.paid_split(installs.app_leads(leads.resolve_phones(ctx.events, ctx.t.app_accounts)),
-                              ctx.identity)
+    events = leads.resolve_phones(ctx.events, ctx.t.app_accounts)
+    conformed = leads.conform_feeds(events, ctx.t.app_installs, ctx.t.app_accounts)
+    app = installs.paid_split(installs.app_leads(events), ctx.identity)
     paid = app.filter(F.col("paid") == 1).select("record_id", F.col("campaign").alias("_install_campaign"))
     conformed = conformed.join(paid, "record_id", "left")
     conformed = (conformed
@@ -115,7 +117,7 @@ def lead_master_events(ctx: LeadContext) -> DataFrame:
 def leads_first_seen(spark: SparkSession, base: str) -> DataFrame:
     """New on the phone's first lead date, else Repeat."""
     ctx = LeadContext(spark, base)
-    return leads.first_seen(ctx.events_all, ctx.call_leads).select("phone", "lead_date", "first_seen", "lead_type")
+    return leads.first_seen(ctx.events, ctx.call_leads).select("phone", "lead_date", "first_seen", "lead_type")
 
 
 def leads_journey_flags(spark: SparkSession, base: str) -> DataFrame:

@@ -47,7 +47,10 @@ FROM forms f LEFT JOIN acc_with_phone a ON a.phone_token = f.phone_token
 WHERE {phone('f.phone')} IS NULL AND f.phone_token IS NOT NULL
 """
 
-CONFORMED_CTE = f"""first_install AS (
+
+def conformed_cte(events: str = "events") -> str:
+    """The conformed feeds of the lead events in ``events``."""
+    return f"""first_install AS (
   SELECT {phone('a.phone')} AS phone, min(CAST(i.install_ts AS DATE)) AS first_install
   FROM app_installs i JOIN app_accounts a ON a.user_id = i.user_id
   WHERE {phone('a.phone')} IS NOT NULL GROUP BY 1),
@@ -62,9 +65,18 @@ conformed AS (
               WHEN e.feed IN ('app', 'app_request')
                    AND (fi.first_install IS NULL OR fi.first_install > e.lead_date) THEN 3
               ELSE 2 END AS priority
-  FROM events e LEFT JOIN first_install fi ON fi.phone = e.phone
+  FROM {events} e LEFT JOIN first_install fi ON fi.phone = e.phone
   WHERE e.phone IS NOT NULL)"""
 
+
+CONFORMED_CTE = conformed_cte()
+
+# Conformed feeds whose masked phones were resolved through the account table.
+RESOLVED_CTE = """resolved AS (
+  SELECT e.* REPLACE (coalesce(e.phone, a.account_phone) AS phone)
+  FROM events e LEFT JOIN acc_with_phone a ON a.phone_token = e.phone_token),
+""" + conformed_cte("resolved")
+
 CONFORMED_FEEDS = with_ctes(FORMS, EVENTS, CONFORMED_CTE) + "SELECT * FROM conformed\n"
 
 ACCOUNT_LEADS = with_ctes(FORMS, ACCOUNT_BY_TOKEN) + f"""

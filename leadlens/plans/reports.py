@@ -137,7 +137,7 @@ def report_converter_audience(spark: SparkSession, base: str) -> DataFrame:
 def report_conversion_delay(spark: SparkSession, base: str) -> DataFrame:
     """Days from each borrower's first lead to the latest schedule and loan, banded."""
     ctx = LeadContext(spark, base)
-    return reports.conversion_delay(ctx.events_all, ctx.t.visit_requests, ctx.t.loan_visits)
+    return reports.conversion_delay(ctx.events, ctx.t.visit_requests, ctx.t.loan_visits)
 
 
 def report_cancellations(spark: SparkSession, base: str) -> DataFrame:

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from leadlens.plans.context import LeadContext
-from leadlens.sources import sinks
+from leadlens.sources import scratch
 from leadlens.streaming import intraday
 
 
@@ -16,11 +15,11 @@ def lead_intraday_stream(spark: SparkSession, base: str) -> DataFrame:
     """Intraday lead counts kept up to date by the streaming job.
 
     The form table of ``base`` is read as a file stream (every file present is
-    one batch of arrivals), folded into a fresh store under the warehouse, and
+    one batch of arrivals), folded into a store made for this run, and
     the counts of the last 37 days up to the context's date are returned.
     """
-    ctx = LeadContext(spark, base, stage=False)
-    run = os.path.join(sinks.warehouse_dir(spark), f"intraday_stream-{uuid.uuid4().hex}")
+    ctx = LeadContext(spark, base)
+    run = scratch.new_folder(spark, "intraday_stream")
     feed = os.path.join(base, "form_leads.parque[t]")
     query = intraday.start_intraday_stream(spark, feed, ctx.t.app_installs, ctx.t.app_accounts,
                                            ctx.t.campaign_dim, os.path.join(run, "store"),

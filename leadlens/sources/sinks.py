@@ -17,11 +17,12 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import tempfile
-import uuid
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadlens.sources import scratch
+
 WAREHOUSE_CONF = "spark.leadlens.warehouse"
 
 
@@ -29,44 +30,18 @@ def warehouse_dir(spark: SparkSession) -> str:
     """Folder for stored marts.
 
     ``spark.leadlens.warehouse`` wins; else a ``leadlens`` folder under the
-    cluster's shared ``spark.checkpoint.dir``.  Only a local-mode session with
-    neither setting gets a fresh folder of its own.
+    cluster's shared ``spark.checkpoint.dir``.
     """
     explicit = spark.conf.get(WAREHOUSE_CONF, None)
     if explicit:
         return explicit
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if shared:
-        return os.path.join(shared, "leadlens")
-    if spark.sparkContext.master.startswith("local"):
-        # A local session with no shared folder (a test or a laptop run) gets
-        # a fresh folder of its own, remembered for the rest of the session.
-        folder = os.path.join(tempfile.mkdtemp(prefix="leadlens-"), "leadlens")
-        spark.conf.set(WAREHOUSE_CONF, folder)
-        return folder
-    raise RuntimeError("set spark.checkpoint.dir (a folder shared by the cluster) or "
-                       f"{WAREHOUSE_CONF} before running a job that stores marts")
+    return os.path.join(scratch.shared_folder(spark), "leadlens")
 
 
 def mart_path(spark: SparkSession, name: str) -> str:
     return os.path.join(warehouse_dir(spark), name)
 
 
-def stage(df: DataFrame, name: str) -> DataFrame:
-    """Write an intermediate layer once and read it back.
-
-    The layer lands in a fresh folder under the warehouse (shared by the
-    cluster).  Branches of a job that all start from it then scan the stored
-    Parquet, with column pruning and filter pushdown, instead of each
-    recomputing it from the raw feeds; a lost executor re-reads the layer
-    rather than replaying its lineage.
-    """
-    spark = df.sparkSession
-    path = os.path.join(warehouse_dir(spark), "_stages", f"{name}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def full_refresh(df: DataFrame, path: str) -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return the stored rows."""
     df.write.mode("overwrite").parquet(path)
@@ -95,13 +70,17 @@ def rolling_months(df: DataFrame, path: str, table: str, as_of: dt.date,
                    month_col: str = "yyyymm") -> DataFrame:
     """Replace the months from the start of last month to ``as_of``.
 
-    The mart is a partitioned Parquet table registered over ``path``.  Each
+    The mart is a partitioned Parquet table registered over ``path``, under
+    ``table`` and a checksum of the path, so that marts of several folders keep
+    apart within a session.  Each
     refreshed month is rewritten with a static-partition ``INSERT OVERWRITE``,
     so Spark replaces exactly that partition (emptying it when the month has
     no new rows) and leaves older months as they are.  ``df`` must hold only
     rows of the refreshed months.
     """
     spark = df.sparkSession
+    table = f"{table}_{zlib.crc32(path.encode()):08x}"
+    df = scratch.stage(df, table)
     cols = [c for c in df.columns if c != month_col]
     # An empty append creates the table folder on the first run and is a no-op later.
     df.limit(0).write.mode("append").partitionBy(month_col).parquet(path)
@@ -118,4 +97,4 @@ def rolling_months(df: DataFrame, path: str, table: str, as_of: dt.date,
                   f"SELECT {select} FROM {view} WHERE `{month_col}` = {key}")
     spark.catalog.dropTempView(view)
     spark.catalog.refreshTable(table)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

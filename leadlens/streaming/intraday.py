@@ -28,7 +28,7 @@ from leadlens.functions.cities import normalize_city
 from leadlens.functions.dates import weekday_sunday0
 from leadlens.operators import campaigns, leads
 from leadlens.operators.ranking import first_per_key
-from leadlens.sources import sinks
+from leadlens.sources import scratch
 
 DAILY_COLUMNS = ("phone", "lead_date", "lead_ts", "priority", "record_id", "city", "channel_group", "sub_bucket")
 WINNER_ORDER = [("lead_ts", "asc"), ("priority", "asc"), ("record_id", "asc")]
@@ -83,7 +83,7 @@ def merge_batch(batch: DataFrame, installs: DataFrame, accounts: DataFrame, camp
     if not days:
         return
     daily_path, counts_path = os.path.join(store, "daily"), os.path.join(store, "counts")
-    merged = sinks.stage(merge_daily(_stored(spark, daily_path, days), candidates), "intraday_daily")
+    merged = scratch.stage(merge_daily(_stored(spark, daily_path, days), candidates), "intraday_daily")
     _replace_days(merged, daily_path)
     winners = spark.read.parquet(daily_path).filter(F.col("lead_date").isin(days))
     _replace_days(hourly_counts(winners), counts_path)

@@ -216,6 +216,8 @@ def test_rolling_refresh_empties_a_month_without_rows(spark, tmp_path):
     jan = spark.createDataFrame([Row(id=3, yyyymm=202401)])
     stored = sinks.rolling_months(jan, path, table, dt.date(2024, 1, 15))
     assert rows(stored, "id", "yyyymm") == [(1, 202311), (3, 202401)]
+    other = sinks.rolling_months(jan.limit(0), str(tmp_path / "other"), table, dt.date(2024, 1, 15))
+    assert rows(other, "id", "yyyymm") == []
     again = sinks.rolling_months(jan, path, table, dt.date(2024, 1, 15))
     assert rows(again, "id", "yyyymm") == [(1, 202311), (3, 202401)]
     assert os.path.isdir(path)
