@@ -188,8 +188,9 @@ def convert(archives: DataFrame, least_bytes: int = 0, rank_header: str | None =
     """
     spark = archives.sparkSession
     folder = new_folder(spark, "warc")
-    files = archives.select("archive").distinct()
-    index = stage(files.repartition("archive").mapInArrow(_index(rank_header), INDEX), "arc_index")
+    files = stage(archives.select("archive").distinct(), "archives")
+    tasks = max(1, files.count())  # one for each file; left to itself, Spark would judge the load by the short paths
+    index = stage(files.repartition(tasks).mapInArrow(_index(rank_header), INDEX), "arc_index")
     kept = index.where(F.col("payload_bytes") >= least_bytes).groupBy(
         F.col("digest").alias("kept")).agg(F.max(F.struct("rank", "record_id", "uri", "date")).alias("first"))
     plan = index.join(kept, F.expr(f"digest = kept and payload_bytes >= {int(least_bytes)}"), "left").select(
@@ -197,7 +198,7 @@ def convert(archives: DataFrame, least_bytes: int = 0, rank_header: str | None =
         F.when(F.col("first.record_id") != F.col("record_id"), F.col("first")).alias("first"))
     plan = plan.select("archive", "position", "record_id", "date", "digest", F.col("first.record_id").alias("refers_to"),
                        F.col("first.uri").alias("refers_uri"), F.col("first.date").alias("refers_date"))
-    return stage(plan.repartition("archive").sortWithinPartitions("archive", "position").mapInArrow(
+    return stage(plan.repartition(tasks, "archive").sortWithinPartitions("archive", "position").mapInArrow(
         lambda batches: _write(batches, folder), "archive string"), "warc_files")
 
 
@@ -250,7 +251,7 @@ def read_warc(archives: DataFrame) -> DataFrame:
     A revisit gets the size of the payload that it refers to.  Raises an error
     if a stored payload does not match its digest.
     """
-    records = stage(archives.repartition("archive").mapInArrow(_read, RECORDS), "warc_records")
+    records = stage(archives.repartition(max(1, archives.count())).mapInArrow(_read, RECORDS), "warc_records")
     stored = records.where("record_type != 'revisit'").select(F.col("record_id").alias("refers_to"),
                                                               F.col("payload_bytes").alias("stored_bytes"))
     return records.join(stored, "refers_to", "left").withColumn(
