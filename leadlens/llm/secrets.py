@@ -23,7 +23,7 @@ from leadlens.llm.joins import with_size_checked
 from leadlens.sources.scratch import new_folder, stage
 from leadlens.sources.tables import read_table
 
-#: Blobs to scan are named by 50 bytes each; up to this many are broadcast.
+#: A blob to scan takes about 170 bytes of a broadcast; up to this many, 85 MB, are broadcast.
 BROADCAST_BLOBS = 500_000
 
 
