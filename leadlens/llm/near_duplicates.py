@@ -12,6 +12,11 @@ cell taken on both sides is one more that they must share.  A join on those
 cells finds every link, their count rules out documents that only share a
 passage, and an exact comparison of the sets confirms the rest.
 
+A large group of edited copies holds many documents that share most cells and
+still differ too much.  Each document therefore has a second sketch of single
+parity bits.  The join compares those before it emits a pair: their Hamming
+distance, too, is at most the size of the symmetric difference.
+
 Cells made only of widespread passages come last in that order.  The counts
 behind it decide how much work the join has, never what it finds.
 """
@@ -19,11 +24,13 @@ behind it decide how much work the join has, never what it finds.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadlens.llm.components import connected_components
@@ -38,6 +45,8 @@ WIDESPREAD = 200_000
 SMALLEST_SKETCH = 6
 #: One further cell for so many shingles.
 SPARE = 16
+#: 64-bit words of the sketch of parity bits.
+BIT_WORDS = 16
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -52,11 +61,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     common = _widespread(docs)
     sketches = stage(docs.mapInArrow(lambda batches: _sketches(batches, common),
-                                     "doc_id long, n_shingles long, digest binary, cells array<long>"), "sketches")
+                                     "doc_id long, n_shingles long, digest binary, cells array<long>, "
+                                     "bits array<long>"), "sketches")
     # Equal sets are one node from here on, named by the smallest doc_id.
     named = sketches.where("digest is not null and doc_id is not null").groupBy("digest").agg(
         F.min("doc_id").alias("first_id"))
-    members = stage(sketches.drop("cells").join(named, "digest", "left").select(
+    members = stage(sketches.drop("cells", "bits").join(named, "digest", "left").select(
         "doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id")), "members")
     copies = stage(members.where("doc_id != first_id").select("doc_id"), "copies")
     distinct = sketches.where("digest is not null and doc_id is not null").join(with_size_checked(copies), "doc_id",
@@ -74,14 +84,14 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                           sizes, 4 * SPARE), "pairs")
     links = _confirmed(docs, tried)
     groups = connected_components(links)
-    apart = _still_apart(shared, groups, tried, sizes)
+    apart = _still_apart(shared, groups, tried, distinct.select("doc_id", "n_shingles", "bits"))
     links = links.union(_confirmed(docs, apart))
     groups = connected_components(links)
     return members.join(groups, members.first_id == groups.node, "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "first_id").alias("component_id"))
 
 
-def _likely(meetings: DataFrame, sizes: DataFrame, spare: int = SPARE) -> DataFrame:
+def _likely(meetings: DataFrame, sizes: DataFrame, spare: int) -> DataFrame:
     """Pairs ``a``, ``b`` of similar size that meet as often as linked sets must; ``meetings`` has a row for each cell."""
     counted = meetings.groupBy("a", "b").agg(F.count("*").alias("cells"))
     return counted.join(sizes.toDF("a", "size_a"), "a").join(sizes.toDF("b", "size_b"), "b").where(
@@ -89,18 +99,29 @@ def _likely(meetings: DataFrame, sizes: DataFrame, spare: int = SPARE) -> DataFr
         f"cells > least(size_a, size_b) div {spare}").select("a", "b")
 
 
-def _still_apart(shared: DataFrame, groups: DataFrame, tried: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Pairs that share a cell, lie in different groups and were not compared yet."""
+def _still_apart(shared: DataFrame, groups: DataFrame, tried: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Pairs that may link, share enough cells, lie in different groups and were not compared yet."""
     placed = shared.join(groups, shared.doc_id == groups.node, "left").select(
         "cell", "doc_id", F.coalesce("component", "doc_id").alias("group"))
     mixed = placed.groupBy("cell").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
-    placed = stage(placed.join(mixed.select("cell"), "cell", "left_semi"), "placed_cells")
-    left = placed.toDF("cell", "a", "group_a")
-    right = placed.toDF("cell", "b", "group_b")
-    pairs = _likely(left.join(right, "cell").where("a < b and group_a != group_b").select("a", "b"), sizes)
+    placed = stage(placed.join(mixed.select("cell"), "cell", "left_semi"), "placed_cells").join(sketches, "doc_id")
+    left = placed.select("cell", *(F.col(name).alias(f"{name}_a") for name in ("doc_id", "group", "n_shingles", "bits")))
+    right = placed.select("cell", *(F.col(name).alias(f"{name}_b") for name in ("doc_id", "group", "n_shingles", "bits")))
+    met = left.join(right, "cell").where(
+        "doc_id_a < doc_id_b and group_a != group_b and "
+        "100 * least(n_shingles_a, n_shingles_b) >= 80 * greatest(n_shingles_a, n_shingles_b)").where(
+        9 * _bits_apart() <= F.col("n_shingles_a") + F.col("n_shingles_b"))
+    pairs = met.groupBy(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).agg(
+        F.count("*").alias("cells"), F.min(F.least("n_shingles_a", "n_shingles_b")).alias("size")).where(
+        f"cells > size div {SPARE}").select("a", "b")
     return stage(pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
 
 
+def _bits_apart() -> Column:
+    """Hamming distance of ``bits_a`` and ``bits_b``."""
+    return reduce(add, (F.bit_count(F.col("bits_a")[i].bitwiseXOR(F.col("bits_b")[i])) for i in range(BIT_WORDS)))
+
+
 def _confirmed(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs whose whole shingle sets are similar enough."""
     named = stage(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared")
@@ -155,7 +176,14 @@ def _sketches(batches: Iterator[pa.RecordBatch], common: tuple[np.ndarray, np.nd
         digests = [xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None for found in sets]
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(map(len, sets), pa.int64()), pa.array(digests, pa.binary()),
-             _lists([join_cells(found, common) for found in sets])], ["doc_id", "n_shingles", "digest", "cells"])
+             _lists([join_cells(found, common) for found in sets]), _lists([parity_bits(found) for found in sets])],
+            ["doc_id", "n_shingles", "digest", "cells", "bits"])
+
+
+def parity_bits(found: np.ndarray) -> np.ndarray:
+    """A sketch in which every shingle flips one bit."""
+    flips = np.bincount((found % np.uint64(64 * BIT_WORDS)).astype(np.int64), minlength=64 * BIT_WORDS)
+    return np.packbits((flips & 1).astype(bool)).view(np.uint64)
 
 
 def join_cells(found: np.ndarray, common: tuple[np.ndarray, np.ndarray]) -> np.ndarray:

@@ -5,7 +5,8 @@ from __future__ import annotations
 import re
 
 from leadlens.llm.decontamination import find_leaks, without_leaks
-from leadlens.llm.near_duplicates import near_duplicate_groups
+from leadlens.llm.near_duplicates import near_duplicate_groups, parity_bits
+from leadlens.llm.text import shingle_set
 from tests.llm.frames import DOCS, documents, words
 
 
@@ -44,6 +45,26 @@ def test_groups_match_brute_force(spark):
     assert {row.doc_id: (row.n_shingles, row.component_id) for row in got} == _brute_groups(texts)
 
 
+def test_variants_around_the_threshold_match_brute_force(spark):
+    base, texts = words(5, 120), []
+    for copy in range(40):
+        changed = list(base)
+        for at in range(1 + copy % 6):
+            changed[(at * 17 + copy * 7) % len(base)] = f"v{copy}x{at}"
+        texts.append(" ".join(changed))
+    got = near_duplicate_groups(documents(spark, texts)).collect()
+    assert {row.doc_id: (row.n_shingles, row.component_id) for row in got} == _brute_groups(texts)
+
+
+def test_parity_bits_never_differ_more_than_the_sets():
+    sets = [shingle_set(" ".join(words(7, 300)[start:start + size]).encode())
+            for start in range(0, 60, 7) for size in (4, 40, 240)]
+    for a in sets:
+        for b in sets:
+            bits = sum(int(x).bit_count() for x in parity_bits(a) ^ parity_bits(b))
+            assert bits <= len({*a.tolist()} ^ {*b.tolist()})
+
+
 def test_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(spark.createDataFrame([], DOCS)).collect() == []
 
