@@ -169,6 +169,21 @@ def funnel_staging(events: DataFrame, requests: DataFrame, visits: DataFrame,
                       "request_status", "txn_id", "visit_date", "preferred_date")
 
 
+def latest_pushed_lead(events: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per phone, the latest request that follows a lead, and the latest lead on or before it.
+
+    Picks the request first, so no lead-to-request paths are built.
+    """
+    e = events.filter(F.col("phone").isNotNull()).select("phone", "lead_date", "record_id")
+    r = request_phones(requests).join(
+        requests.select("request_id", F.to_date("created_at").alias("request_date"), "preferred_date"), "request_id")
+    r = r.join(e.groupBy("phone").agg(F.min("lead_date").alias("_first")), "phone").filter("request_date >= _first")
+    last = first_per_key(r, ["phone"], [("request_date", "desc"), ("request_id", "desc")],
+                         ["request_id", "request_date", "preferred_date"])
+    pushed = e.join(last, "phone").filter("lead_date <= request_date")
+    return first_per_key(pushed, ["phone"], [("lead_date", "desc"), ("record_id", "desc")])
+
+
 # ---------------------------------------------------------------- touches
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadlens.functions.dates import minutes_crossed, seconds_between, week_start
@@ -24,6 +24,11 @@ CALL_DAYS = 6
 OUTCOME_DAYS = 60
 OUTCOME_HORIZONS: tuple[int, ...] = (6, 13, 29, 59)
 NO_DISPOSITION = "No Disposition"
+TALK_COUNTS: tuple[str, ...] = ("days_called", "attempts", "successes", "band_under_30", "band_30_60", "band_60_120",
+                                "band_over_120")
+
+# Numbers that the teams use for trial submissions.
+TEST_NUMBERS: tuple[str, ...] = ("9999999999",)
 
 # Outcomes that do not show a usable conversation with the customer.
 UNUSABLE_OUTCOMES: tuple[str, ...] = ("Busy", "Wrong No", "Switched Off", "Ringing", "DND", "Duplicate",
@@ -166,22 +171,41 @@ def talk_profile(daily: DataFrame, calls: DataFrame, fast_seconds: int = 300) ->
     always counted them.
     """
     phones = daily.groupBy("phone").agg(F.min("lead_ts").alias("first_lead_ts"))
-    c = normalized_calls(calls).join(phones.select("phone"), "phone", "left_semi")
+    per_day = _talk_by_day(normalized_calls(calls).join(phones.select("phone"), "phone", "left_semi"))
+    out = per_day.groupBy("phone").agg(*_talk_totals()).join(phones, "phone")
+    return out.select("phone", *[F.col(c).cast("bigint").alias(c) for c in TALK_COUNTS],
+                      flag(seconds_between("first_lead_ts", "first_call") < fast_seconds).alias("fast_tat"))
+
+
+def _talk_by_day(calls: DataFrame) -> DataFrame:
     t = F.col("talk_s")
-    per_day = c.groupBy("phone", F.to_date("call_ts").alias("d")).agg(
+    return calls.groupBy("phone", F.to_date("call_ts").alias("d")).agg(
         F.count(F.lit(1)).alias("n"), F.sum(flag(t > 0)).alias("ok"),
         F.sum(flag(t.between(1, 29))).alias("b1"), F.sum(flag(t.between(30, 60))).alias("b2"),
         F.sum(flag(t.between(60, 120))).alias("b3"), F.sum(flag(t > 120)).alias("b4"),
         F.min("call_ts").alias("first_call"))
-    per_phone = per_day.groupBy("phone").agg(
-        F.count(F.lit(1)).alias("days_called"), F.sum("n").alias("attempts"),
-        F.sum("ok").alias("successes"), F.sum("b1").alias("band_under_30"),
-        F.sum("b2").alias("band_30_60"), F.sum("b3").alias("band_60_120"),
-        F.sum("b4").alias("band_over_120"), F.min("first_call").alias("first_call"))
-    out = per_phone.join(phones, "phone")
-    return out.select("phone", "days_called", *[F.col(c).cast("bigint").alias(c) for c in
-                      ("attempts", "successes", "band_under_30", "band_30_60", "band_60_120", "band_over_120")],
-                      flag(seconds_between("first_lead_ts", "first_call") < fast_seconds).alias("fast_tat"))
+
+
+def _talk_totals() -> list[Column]:
+    sums = zip(TALK_COUNTS[1:], ("n", "ok", "b1", "b2", "b3", "b4"))
+    return [F.count(F.lit(1)).alias("days_called"), *(F.sum(c).alias(name) for name, c in sums),
+            F.min("first_call").alias("first_call")]
+
+
+def unconverted_week(funnel: DataFrame, calls: DataFrame, test_numbers: Sequence[str] = TEST_NUMBERS,
+                     fast_seconds: int = 300) -> DataFrame:
+    """Calls in the Monday-to-Sunday week of each lead that has neither a schedule nor a loan.
+
+    Shows which open leads were called too little or never.  Calls earlier in
+    the week than the lead count too, so ``tat_s`` can be negative.
+    """
+    leads = funnel.filter((F.col("sch") == 0) & (F.col("txn") == 0) & ~F.col("phone").isin(*test_numbers)).select(
+        "phone", "lead_date", "lead_ts", week_start("lead_date").alias("week"))
+    weeks = _talk_by_day(normalized_calls(calls)).groupBy("phone", week_start("d").alias("week")).agg(*_talk_totals())
+    out = leads.join(weeks, ["phone", "week"], "left").withColumn("tat_s", seconds_between("lead_ts", "first_call"))
+    return out.select("phone", "lead_date", flag(F.col("days_called") > 0).alias("called"),
+                      *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in TALK_COUNTS],
+                      "first_call", "tat_s", flag(F.col("tat_s") < fast_seconds).alias("fast_tat"))
 
 
 def latest_outcome(daily: DataFrame, outcomes: DataFrame, default: str = NO_DISPOSITION) -> DataFrame:

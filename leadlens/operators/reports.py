@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadlens.functions.cities import normalize_city
@@ -193,6 +193,31 @@ def conversion_delay(events: DataFrame, requests: DataFrame, visits: DataFrame)
 
 def cancellations(visits: DataFrame, daily: DataFrame, cutoff, days: int = 60) -> DataFrame:
     """Latest cancellation within ``days`` after the phone's latest lead, for never-converted phones."""
+    cp = _unconverted_cancellations(visits, cutoff)
+    keys = cp.select("phone", "visit_date").distinct()
+    m = asof_join(keys, daily.select("phone", "lead_date"), "phone", "phone", "visit_date", "lead_date",
+                  [F.col("lead_date")], out="m")
+    cp = cp.join(m, ["phone", "visit_date"]).withColumn("lead_date", F.col("m.lead_date")).drop("m")
+    best = _latest_cancellation(cp, days, ["lead_date"])
+    return best.select("phone", "txn_id", "visit_date", "lead_date", "cancel_reason", "cancelled_on_arrival",
+                       *_audit_columns())
+
+
+def pushed_cancellations(visits: DataFrame, pushed: DataFrame, cutoff, days: int = 60) -> DataFrame:
+    """Latest cancellation within ``days`` after the phone's latest pushed lead, for never-converted phones.
+
+    ``pushed`` has a row per phone with the lead and the request it was pushed
+    with (``attribution.latest_pushed_lead``).
+    """
+    cp = _unconverted_cancellations(visits, cutoff).join(
+        pushed.select("phone", "lead_date", F.col("request_date").alias("push_date"), "preferred_date"), "phone")
+    best = _latest_cancellation(cp, days, ["lead_date", "push_date", "preferred_date"])
+    return best.select("phone", "txn_id", "visit_date", "lead_date", "push_date", "preferred_date",
+                       *_lag_bands("push_date"), "cancel_reason", "cancelled_on_arrival", *_audit_columns())
+
+
+def _unconverted_cancellations(visits: DataFrame, cutoff) -> DataFrame:
+    """Cancelled visits by phone, without phones that completed a loan from ``cutoff`` on."""
     c = visits.filter(F.lower(F.trim("status")) == "cancelled")
     cp = c.select("txn_id", "visit_date", "cancel_reason", "cancelled_on_arrival", "audit",
                   F.explode(F.array_distinct(F.filter(F.array(phone_key("phone"), phone_key("alt_phone")),
@@ -200,33 +225,37 @@ def cancellations(visits: DataFrame, daily: DataFrame, cutoff, days: int = 60) -
     done = completed_visits(visits).filter(F.col("visit_date") >= _lit_date(cutoff))
     done = done.select(F.explode(F.array_distinct(F.filter(F.array("phone", "alt_phone"),
                                                            lambda x: x.isNotNull()))).alias("phone")).distinct()
-    cp = cp.join(done, "phone", "left_anti")
-    keys = cp.select("phone", "visit_date").distinct()
-    m = asof_join(keys, daily.select("phone", "lead_date"), "phone", "phone", "visit_date", "lead_date",
-                  [F.col("lead_date")], out="m")
-    cp = cp.join(m, ["phone", "visit_date"]).withColumn("lead_date", F.col("m.lead_date")).drop("m")
-    gap = F.datediff("visit_date", "lead_date")
-    cp = cp.filter(gap.between(0, days))
-    best = first_per_key(cp, ["phone"], [("visit_date", "desc"), ("txn_id", "desc")],
-                         ["txn_id", "visit_date", "lead_date", "cancel_reason", "cancelled_on_arrival", "audit"])
+    return cp.join(done, "phone", "left_anti")
+
+
+def _latest_cancellation(cancelled: DataFrame, days: int, carry: list[str]) -> DataFrame:
+    recent = cancelled.filter(F.datediff("visit_date", "lead_date").between(0, days))
+    return first_per_key(recent, ["phone"], [("visit_date", "desc"), ("txn_id", "desc")],
+                         ["txn_id", "visit_date", *carry, "cancel_reason", "cancelled_on_arrival", "audit"])
+
+
+def _audit_columns() -> list[Column]:
+    """The audit form, if it was filled in on the day of the visit."""
     same = F.col("audit.audit_date") == F.col("visit_date")
-    return best.select("phone", "txn_id", "visit_date", "lead_date", "cancel_reason", "cancelled_on_arrival",
-                       F.when(same, F.col("audit.reason")).alias("audit_reason"),
-                       F.when(same, F.col("audit.customer_issue")).alias("customer_issue"),
-                       F.when(same, F.col("audit.auditor")).alias("auditor"))
+    return [F.when(same, F.col("audit.reason")).alias("audit_reason"),
+            F.when(same, F.col("audit.customer_issue")).alias("customer_issue"),
+            F.when(same, F.col("audit.auditor")).alias("auditor")]
 
 
 def visit_lags(paths: DataFrame) -> DataFrame:
     """Band lead-to-push, push-to-preferred, push-to-visit and preferred-to-visit lags."""
     p = paths.filter(F.col("request_id").isNotNull() & F.col("txn_id").isNotNull())
+    return p.select("record_id", "request_id", "txn_id", *_lag_bands("request_date"))
+
 
+def _lag_bands(push: str) -> list[Column]:
+    """Bands of the days between lead, push, preferred date and visit; ``push`` names the push date."""
     def short_band(a, b):
         g = F.datediff(b, a)
         return F.when(g == 0, "0").when(g == 1, "1").when(g >= 2, "2+")
 
-    lp = F.datediff("request_date", "lead_date")
-    return p.select("record_id", "request_id", "txn_id",
-                    F.when(lp == 0, "0").when(lp.between(1, 7), "1-7").when(lp > 7, ">7").alias("lead_push"),
-                    short_band("request_date", "preferred_date").alias("push_pref"),
-                    short_band("request_date", "visit_date").alias("push_visit"),
-                    short_band("preferred_date", "visit_date").alias("pref_visit"))
+    lp = F.datediff(push, "lead_date")
+    return [F.when(lp == 0, "0").when(lp.between(1, 7), "1-7").when(lp > 7, ">7").alias("lead_push"),
+            short_band(push, "preferred_date").alias("push_pref"),
+            short_band(push, "visit_date").alias("push_visit"),
+            short_band("preferred_date", "visit_date").alias("pref_visit")]

@@ -41,6 +41,12 @@ def calls_talk_profile(spark: SparkSession, base: str) -> DataFrame:
     return calls.talk_profile(ctx.daily, ctx.t.call_logs)
 
 
+def calls_unconverted_week(spark: SparkSession, base: str) -> DataFrame:
+    """Calling effort in the lead's own week, for leads without a schedule or loan."""
+    ctx = LeadContext(spark, base)
+    return calls.unconverted_week(ctx.funnel, ctx.t.call_logs)
+
+
 def calls_latest_outcome(spark: SparkSession, base: str) -> DataFrame:
     """Latest outcome per phone attached to its earlier leads."""
     ctx = LeadContext(spark, base)

@@ -131,6 +131,27 @@ talk AS (
 
 TALK_PROFILE = with_ctes(*LEAD_CHAIN, TALK_CTES) + "SELECT * FROM talk\n"
 
+UNCONVERTED_WEEK = with_ctes(*FUNNEL_CHAIN, f"""calls AS (
+  SELECT {phone('phone')} AS phone, call_ts, talk_s, date_trunc('week', CAST(call_ts AS DATE)) AS week
+  FROM call_logs WHERE {phone('phone')} IS NOT NULL),
+per_lead AS (
+  SELECT d.phone, d.lead_date, d.lead_ts, count(DISTINCT CAST(c.call_ts AS DATE)) AS days_called,
+         count(c.call_ts) AS attempts,
+         count(*) FILTER (WHERE c.talk_s > 0) AS successes,
+         count(*) FILTER (WHERE c.talk_s > 0 AND c.talk_s < 30) AS band_under_30,
+         count(*) FILTER (WHERE c.talk_s >= 30 AND c.talk_s <= 60) AS band_30_60,
+         count(*) FILTER (WHERE c.talk_s >= 60 AND c.talk_s <= 120) AS band_60_120,
+         count(*) FILTER (WHERE c.talk_s > 120) AS band_over_120, min(c.call_ts) AS first_call
+  FROM funnel f JOIN daily d ON d.phone = f.phone AND d.lead_date = f.lead_date
+  LEFT JOIN calls c ON c.phone = d.phone AND c.week = date_trunc('week', d.lead_date)
+  WHERE f.sch = 0 AND f.txn = 0 AND f.phone <> '9999999999'
+  GROUP BY d.phone, d.lead_date, d.lead_ts)""") + """
+SELECT phone, lead_date, CAST(attempts > 0 AS INTEGER) AS called, days_called, attempts, successes, band_under_30,
+       band_30_60, band_60_120, band_over_120, first_call, date_sub('second', lead_ts, first_call) AS tat_s,
+       CAST(coalesce(date_sub('second', lead_ts, first_call) < 300, false) AS INTEGER) AS fast_tat
+FROM per_lead
+"""
+
 LATEST_OUTCOME = with_ctes(*LEAD_CHAIN, OUTCOMES, """latest AS (
   SELECT phone, outcome, call_ts FROM disp WHERE outcome IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY phone ORDER BY call_ts DESC, outcome_id DESC) = 1)""") + """

@@ -146,6 +146,13 @@ def report_cancellations(spark: SparkSession, base: str) -> DataFrame:
     return reports.cancellations(ctx.t.loan_visits, ctx.daily, CANCEL_CUTOFF)
 
 
+def report_pushed_cancellations(spark: SparkSession, base: str) -> DataFrame:
+    """Latest cancellation after each never-converted phone's latest pushed lead, with the lags and the audit."""
+    ctx = LeadContext(spark, base)
+    pushed = attr.latest_pushed_lead(ctx.events, ctx.t.visit_requests)
+    return reports.pushed_cancellations(ctx.t.loan_visits, pushed, CANCEL_CUTOFF)
+
+
 def report_visit_lags(spark: SparkSession, base: str) -> DataFrame:
     """Banded lags from lead to push, push to preferred date, push to visit and preferred date to visit."""
     return reports.visit_lags(LeadContext(spark, base).staging)
