@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from leadlens.llm.components import connected_components
 from leadlens.llm.joins import with_size_checked
-from leadlens.llm.text import mix, shingle_set, texts
+from leadlens.llm.text import mix, pieces, shingle_set, texts
 from leadlens.sources.scratch import stage
 from leadlens.sources.tables import read_table
 
@@ -160,7 +160,7 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in pieces(batches):
         sets = [shingle_set(text) for text in texts(batch.column("text"))]
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _lists(sets)], ["doc_id", "items"])
 
@@ -171,7 +171,7 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
 
 
 def _sketches(batches: Iterator[pa.RecordBatch], common: tuple[np.ndarray, np.ndarray]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in pieces(batches):
         sets = [shingle_set(text) for text in texts(batch.column("text"))]
         digests = [xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None for found in sets]
         yield pa.RecordBatch.from_arrays(

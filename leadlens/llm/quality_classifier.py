@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from leadlens.llm import crf
 from leadlens.llm.lines import line_features, train
-from leadlens.llm.text import texts
+from leadlens.llm.text import pieces, texts
 from leadlens.sources.tables import read_table
 
 
@@ -27,10 +27,8 @@ def score_documents(docs: DataFrame, model: crf.Model) -> DataFrame:
     or null text scores what the model gives an empty line.
     """
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             features, sizes, lengths = line_features(texts(batch.column("text")))
-            if not len(lengths):
-                continue
             good, _ = crf.marginals(model, model.scores(features), lengths)
             begins, weights = np.cumsum(lengths) - lengths, np.maximum(sizes, 1)
             score = np.add.reduceat(good * weights, begins) / np.add.reduceat(weights, begins)

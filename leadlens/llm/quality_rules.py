@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadlens.llm import crf
 from leadlens.llm.lines import line_features, train
-from leadlens.llm.text import texts
+from leadlens.llm.text import pieces, texts
 from leadlens.sources.tables import read_table
 
 FEWEST_WORDS = 50
@@ -73,11 +73,10 @@ def judge_documents(docs: DataFrame, model: crf.Model) -> DataFrame:
     and fails.
     """
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), *map(pa.array, judge(batch.column("text"), model))],
-                    [field.split()[0] for field in RESULT.split(", ")])
+        for batch in pieces(batches):
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), *map(pa.array, judge(batch.column("text"), model))],
+                [field.split()[0] for field in RESULT.split(", ")])
 
     return docs.select("doc_id", "text").mapInArrow(judged, RESULT)
 
@@ -90,9 +89,8 @@ def keep_content(docs: DataFrame, labels: DataFrame) -> DataFrame:
     model = train(docs, labels)
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                yield batch.filter(pa.array(judge(batch.column("text"), model)[-1]))
+        for batch in pieces(batches):
+            yield batch.filter(pa.array(judge(batch.column("text"), model)[-1]))
 
     return docs.mapInArrow(kept, docs.schema)
 

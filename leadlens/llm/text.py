@@ -12,10 +12,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 SHINGLE_WORDS = 5
 CACHED_WORDS = 400_000
+#: Bytes of text that a task works on at once.
+PIECE_BYTES = 4 * 2 ** 20
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                      0xA0761D6478BD642F], np.uint64)
 
@@ -36,6 +39,20 @@ def texts(column: pa.Array) -> Iterator[bytes | None]:
     return (value.as_py() for value in column.cast(pa.large_binary()))
 
 
+def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of rows with about ``PIECE_BYTES`` of text each.
+
+    What a task derives from its texts then takes the same memory however many
+    rows a batch has.  A longer text keeps its row to itself or to few others.
+    """
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+        piece = np.cumsum(sizes, dtype=np.int64) // PIECE_BYTES
+        begins = np.flatnonzero(np.diff(piece, prepend=-1))
+        for begin, end in zip(begins, [*begins[1:], batch.num_rows]):
+            yield batch.slice(begin, end - begin)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (the finalizer of splitmix64)."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

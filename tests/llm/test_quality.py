@@ -7,10 +7,12 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 
 from leadlens.llm import crf
 from leadlens.llm.quality_classifier import document_quality, score_documents
 from leadlens.llm.quality_rules import judge_documents, keep_content, measures
+from leadlens.llm.text import PIECE_BYTES, pieces
 from tests.llm.frames import documents
 
 
@@ -42,6 +44,17 @@ def test_measures_of_odd_texts():
                                            sum(line in lines[:i] for i, line in enumerate(lines)), len(again)), text
 
 
+def test_pieces_hold_every_row_once_and_little_text():
+    sizes = [0, None, 10, PIECE_BYTES // 2, PIECE_BYTES // 2, 3 * PIECE_BYTES, 1, None, 5]
+    batch = pa.RecordBatch.from_pydict({"n": list(range(len(sizes))),
+                                        "text": [None if size is None else "x" * size for size in sizes]})
+    cut = list(pieces(iter([batch.slice(0, 0), batch, batch.slice(1, 1)])))
+    assert pa.Table.from_batches(cut) == pa.Table.from_batches([batch, batch.slice(1, 1)])
+    for piece in cut:
+        held = [len(text or "") for text in piece["text"].to_pylist()]
+        assert sum(held) - max(held) < PIECE_BYTES
+
+
 def test_odd_rows_are_judged_and_scored(spark):
     docs = documents(spark, [None, "", "\n\n", "good words here " * 3, "one line\n" * 300, "x" * 200_000])
     model = crf.Model(np.append(np.zeros(39), 1.0), np.zeros((2, 2)))
