@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlens.llm.joins import with_size_checked
-from leadlens.llm.text import shingle_set, texts
+from leadlens.llm.text import pieces, shingle_set, texts
 from leadlens.sources.scratch import stage
 from leadlens.sources.tables import read_table
 
@@ -83,7 +83,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def _searcher(index: ItemIndex):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             found = [(doc_id, *leak) for doc_id, text in zip(batch.column("doc_id").to_pylist(),
                                                              texts(batch.column("text")))
                      for leak in index.contained(shingle_set(text))]

@@ -44,6 +44,8 @@ def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     What a task derives from its texts then takes the same memory however many
     rows a batch has.  A longer text keeps its row to itself or to few others.
+    After each batch Arrow gives back what it no longer uses, which a worker
+    that waits for its next task would else keep.
     """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
@@ -51,6 +53,7 @@ def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         begins = np.flatnonzero(np.diff(piece, prepend=-1))
         for begin, end in zip(begins, [*begins[1:], batch.num_rows]):
             yield batch.slice(begin, end - begin)
+        pa.default_memory_pool().release_unused()
 
 
 def mix(values: np.ndarray) -> np.ndarray:
