@@ -5,10 +5,17 @@ Iterative proportional fitting finds the weights of the combinations: it
 scales them to meet one column's targets after the other until all hold.
 Documents are then drawn with the chance that their combination's weight asks
 for, decided by a hash of the row, so a repeated task draws the same ones.
+
+No document is drawn twice, so weights are divided by a common scale.  If that
+were the largest weight, one rare value would thin out everything else.  It is
+the weight that the most raised combinations reach only once they hold a
+meaningful share of all tokens; what lies above it is kept whole.
 """
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +31,10 @@ OWN_TARGETS = 2000
 REST = "(rest)"
 #: Shares are pulled towards equality by this power, which raises small sources and lowers large ones.
 EVENNESS = 0.85
+#: The most raised combinations set the common scale once they hold this share of the tokens.
+MEANINGFUL = 0.05
+
+_log = logging.getLogger(__name__)
 
 
 def topic(text: Column) -> Column:
@@ -65,19 +76,27 @@ def tempered(tokens: np.ndarray, power: float = EVENNESS) -> np.ndarray:
     return raised / max(raised.sum(), 1e-300)
 
 
+def common_scale(tokens: np.ndarray, weight: np.ndarray) -> float:
+    """The weight from which on a combination is drawn whole."""
+    order = np.argsort(-weight, kind="stable")
+    held = np.cumsum(tokens[order])
+    return float(weight[order][np.searchsorted(held, MEANINGFUL * held[-1])]) if tokens.any() else 1.0
+
+
 def draw(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, seed: int = 7) -> DataFrame:
     """Give every row its chance of being drawn, and draw.
 
     ``docs`` has ``doc_id``, ``text``, ``source`` and ``lang``; other columns
-    stay as they are, but for any named ``tokens``, ``weight``, ``chance`` or
-    ``drawn``, which are replaced.  ``targets`` maps ``source``, ``lang`` or
+    stay as they are, but for any named ``tokens``, ``weight``, ``chance``,
+    ``drawn`` or ``share_kept``, which are replaced.  ``targets`` maps ``source``, ``lang`` or
     ``topic`` to shares by value; a column without targets gets tempered shares
     of what it holds.  A null source or language is a value of its own.  Rows
     of a combination without tokens are always drawn.  ``weight`` is what the
     combination's tokens should be multiplied by, ``chance`` is that weight
-    over the largest one.
+    over the common scale, at most 1.  ``share_kept`` is the share of all
+    tokens that the draw is expected to keep, the same in every row.
     """
-    docs = docs.drop("tokens", "weight", "chance", "drawn", "_cell")
+    docs = docs.drop("tokens", "weight", "chance", "drawn", "share_kept", "_cell")
     own = {"source": F.coalesce("source", F.lit("(none)")), "lang": F.coalesce("lang", F.lit("(none)")),
            "topic": topic(F.col("text"))}
     tokens = F.coalesce(F.regexp_count("text", F.lit(r"[^ \t-\r]+")), F.lit(0)).cast("long")
@@ -96,20 +115,23 @@ def draw(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, se
     shares = [np.array([targets[name].get(value, 0.0) for value in named[name]]) if name in (targets or {}) else
               tempered(np.bincount(place, size, len(named[name]))) for name, place in zip(COLUMNS, places)]
     weight = rake(size, places, shares)
-    most = weight[size > 0].max(initial=0) or 1.0
+    chance = np.where(size > 0, np.minimum(weight / common_scale(size, weight), 1), 1)
+    kept = float((size * chance).sum() / max(size.sum(), 1))
+    _log.info("The draw is expected to keep %.1f %% of the tokens", 100 * kept)
     table = docs.sparkSession.createDataFrame(
-        [(cell.source, cell.lang, cell.topic, float(w), float(w / most) if cell.tokens else 1.0)
-         for cell, w in zip(cells, weight)], "s string, l string, t string, weight double, chance double")
+        [(cell.source, cell.lang, cell.topic, float(w), float(c))
+         for cell, w, c in zip(cells, weight, chance)], "s string, l string, t string, weight double, chance double")
     at = F.struct(*(F.when(own[name].isin(named[name]), own[name]).otherwise(REST) if name != "topic" else own[name]
                     for name in COLUMNS))
     joined = docs.withColumns({"_cell": at, "tokens": tokens}).join(
         F.broadcast(table.select(F.struct("s", "l", "t").alias("_key"), "weight", "chance")), F.expr("_cell = _key"),
         "left")
     number = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / F.lit(float(2 ** 53))
-    return joined.withColumns({"topic": F.col("_cell.col3"), "drawn": number < F.col("chance")}).drop("_cell", "_key")
+    return joined.withColumns({"topic": F.col("_cell.col3"), "drawn": number < F.col("chance"),
+                               "share_kept": F.lit(kept)}).drop("_cell", "_key")
 
 
 def document_mix(spark: SparkSession, base: str) -> DataFrame:
     """Every document with its topic, weight and chance, and whether it was drawn."""
     return draw(read_table(spark, base, "documents")).select("doc_id", "source", "lang", "topic", "tokens", "weight",
-                                                             "chance", "drawn")
+                                                             "chance", "drawn", "share_kept")

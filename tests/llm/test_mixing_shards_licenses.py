@@ -31,6 +31,15 @@ def test_every_row_is_drawn_or_not_and_again_alike(spark):
     assert draw(spark.createDataFrame([], DOCS)).collect() == []
 
 
+def test_a_rare_source_does_not_thin_out_the_rest(spark):
+    docs = documents(spark, [" ".join(words(i, 400)) for i in range(300)])
+    rare = docs.limit(1).selectExpr("-1L doc_id", "'one rare text' text", "'xx' lang", "'rare' source", "0 n_shingles")
+    before, after = draw(docs).first().share_kept, draw(docs.union(rare)).collect()
+    assert abs(after[0].share_kept - before) < 0.02
+    assert np.isclose(sum(row.tokens * row.chance for row in after) / sum(row.tokens for row in after), after[0].share_kept)
+    assert [row.chance for row in after if row.source == "rare"] == [1]
+
+
 def test_slots_are_even_and_stay_when_a_shard_leaves():
     names = [f"n{i}" for i in range(7)]
     table = slot_table(names, 1009)
