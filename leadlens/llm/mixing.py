@@ -15,8 +15,10 @@ meaningful share of all tokens; what lies above it is kept whole.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
+from functools import reduce
+from operator import mul
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,9 +28,8 @@ from leadlens.sources.tables import read_table
 #: A document's topic is the first whose pattern its text matches.
 TOPICS = (("licensing", r"(?i)licen[sc]e|copyright"), ("contact", r"\w@\w|\+\d+[ (]"), ("markup", r"</?\w+>|https?://"))
 COLUMNS = ("source", "lang", "topic")
-#: The largest values of a column keep targets of their own; all smaller ones share one.
-OWN_TARGETS = 2000
-REST = "(rest)"
+#: A combination takes about 170 bytes of a broadcast; up to this many, 85 MB, are broadcast.
+BROADCAST_CELLS = 500_000
 #: Shares are pulled towards equality by this power, which raises small sources and lowers large ones.
 EVENNESS = 0.85
 #: The most raised combinations set the common scale once they hold this share of the tokens.
@@ -45,42 +46,72 @@ def topic(text: Column) -> Column:
     return found
 
 
-def rake(tokens: np.ndarray, places: list[np.ndarray], targets: list[np.ndarray], rounds: int = 500,
-         tolerance: float = 1e-9) -> np.ndarray:
-    """Weights of cells such that their tokens meet the target shares of every column.
+def rake(cells: DataFrame, targets: dict[str, dict[str, float]] | None = None, rounds: int = 100,
+         tolerance: float = 1e-6) -> DataFrame:
+    """``cells`` with the ``weight`` that makes their tokens meet the target shares of every column.
 
-    ``places[i]`` names each cell's category in column ``i`` and ``targets[i]``
-    the categories' shares.  Categories without tokens are left out and the
-    other shares scaled up.
+    ``cells`` is a stored table with one row for each combination of
+    ``COLUMNS`` and its ``tokens``.  ``targets`` maps columns to shares by
+    value; a column without any gets tempered shares.  Values without tokens
+    are left out and the other shares scaled up.  A weight is the product of
+    one factor for each column's value, so only the factors change from round
+    to round.  Targets that contradict each other cannot all be met; the search
+    then ends when a further round brings them no closer.
     """
-    share = tokens / max(tokens.sum(), 1)
-    goals = []
-    for place, target in zip(places, targets):
-        there = np.bincount(place, share, len(target)) > 0
-        goals.append(np.where(there, target, 0) / max(np.where(there, target, 0).sum(), 1e-300))
-    fitted = share.copy()
+    total = cells.agg(F.sum("tokens")).first()[0] or 1
+    factors = {name: _goals(cells, name, (targets or {}).get(name)) for name in COLUMNS}
+    before = float("inf")
     for _ in range(rounds):
-        worst = 0.0
-        for place, goal in zip(places, goals):
-            now = np.bincount(place, fitted, len(goal))
-            worst = max(worst, np.abs(now - goal).max(initial=0))
-            fitted = fitted * np.divide(goal, now, out=np.zeros(len(goal)), where=now > 0)[place]
-        if worst < tolerance:
+        for name in COLUMNS:
+            others = [other for other in COLUMNS if other != name]
+            held = _with_factors(cells, factors, others).groupBy(name).agg(
+                F.sum(reduce(mul, (F.col(f"{other}_factor") for other in others), F.col("tokens") / total)).alias("held"))
+            factors[name] = stage(factors[name].join(held, name).select(
+                name, "goal", F.when(F.col("held") > 0, F.col("goal") / F.col("held")).otherwise(0.0).alias("factor"),
+                F.abs(F.col("held") * F.col("factor") - F.col("goal")).alias("off")), "factors")
+        worst = reduce(DataFrame.union, (table.select("off") for table in factors.values())).agg(F.max("off")).first()[0]
+        if not worst or worst < tolerance or abs(before - worst) < tolerance / 10:
             break
-    return np.divide(fitted, share, out=np.ones(len(share)), where=share > 0)
+        before = worst
+    weight = reduce(mul, (F.col(f"{name}_factor") for name in COLUMNS))
+    return _with_factors(cells, factors, COLUMNS).select(
+        *COLUMNS, "tokens", F.when(F.col("tokens") > 0, weight).otherwise(1.0).alias("weight"))
 
 
-def tempered(tokens: np.ndarray, power: float = EVENNESS) -> np.ndarray:
-    """Target shares that grow with a power of the tokens."""
-    raised = np.where(tokens > 0, tokens, 0).astype(float) ** power * (tokens > 0)
-    return raised / max(raised.sum(), 1e-300)
+def _goals(cells: DataFrame, name: str, given: dict[str, float] | None) -> DataFrame:
+    """Each value of a column with its target share and a factor of 1."""
+    sizes = cells.groupBy(name).agg(F.sum("tokens").alias("size"))
+    if given is None:
+        share = F.pow(F.col("size").cast("double"), F.lit(EVENNESS))
+    else:
+        table = cells.sparkSession.createDataFrame([(value, float(goal)) for value, goal in given.items()],
+                                                   f"{name} string, share double")
+        sizes, share = sizes.join(table, name, "left"), F.coalesce("share", F.lit(0.0))
+    goals = stage(sizes.select(name, F.when(F.col("size") > 0, share).otherwise(0.0).alias("goal")), "goals")
+    whole = goals.agg(F.sum("goal")).first()[0] or 1.0
+    return goals.select(name, (F.col("goal") / whole).alias("goal"), F.lit(1.0).alias("factor"))
 
 
-def common_scale(tokens: np.ndarray, weight: np.ndarray) -> float:
-    """The weight from which on a combination is drawn whole."""
-    order = np.argsort(-weight, kind="stable")
-    held = np.cumsum(tokens[order])
-    return float(weight[order][np.searchsorted(held, MEANINGFUL * held[-1])]) if tokens.any() else 1.0
+def _with_factors(cells: DataFrame, factors: dict[str, DataFrame], names: Iterable[str]) -> DataFrame:
+    for name in names:
+        cells = cells.join(factors[name].select(name, F.col("factor").alias(f"{name}_factor")), name)
+    return cells
+
+
+def common_scale(cells: DataFrame) -> float:
+    """The weight from which on a combination is drawn whole.
+
+    Combinations are counted by the magnitude of their weights, in steps of
+    one percent, so the result is a weight that one of them has.
+    """
+    counted = cells.where("tokens > 0 and weight > 0").groupBy(F.floor(F.ln("weight") * 100).alias("size")).agg(
+        F.max("weight").alias("weight"), F.sum("tokens").alias("tokens")).orderBy(F.desc("size")).collect()
+    total, held = sum(row.tokens for row in counted), 0
+    for row in counted:
+        held += row.tokens
+        if held >= MEANINGFUL * total:
+            return row.weight
+    return 1.0
 
 
 def draw(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, seed: int = 7) -> DataFrame:
@@ -100,34 +131,19 @@ def draw(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, se
     own = {"source": F.coalesce("source", F.lit("(none)")), "lang": F.coalesce("lang", F.lit("(none)")),
            "topic": topic(F.col("text"))}
     tokens = F.coalesce(F.regexp_count("text", F.lit(r"[^ \t-\r]+")), F.lit(0)).cast("long")
-    counts = stage(docs.select(*(own[name].alias(name) for name in COLUMNS), tokens.alias("tokens")).groupBy(
+    cells = stage(docs.select(*(own[name].alias(name) for name in COLUMNS), tokens.alias("tokens")).groupBy(
         *COLUMNS).agg(F.sum("tokens").alias("tokens")), "cells")
-    named = {}
-    for name in COLUMNS:
-        largest = counts.groupBy(name).agg(F.sum("tokens").alias("tokens")).orderBy(F.desc("tokens"), name)
-        known = set((targets or {}).get(name, ()))
-        named[name] = sorted(known | {row[0] for row in largest.limit(OWN_TARGETS).collect()} | {REST})
-    pooled = {name: F.when(F.col(name).isin(named[name]), F.col(name)).otherwise(REST) for name in ("source", "lang")}
-    cells = counts.select(pooled["source"].alias("source"), pooled["lang"].alias("lang"), "topic", "tokens").groupBy(
-        *COLUMNS).agg(F.sum("tokens").alias("tokens")).orderBy(*COLUMNS).collect()
-    size = np.array([cell.tokens for cell in cells], float)
-    places = [np.array([named[name].index(cell[name]) for cell in cells], np.int64) for name in COLUMNS]
-    shares = [np.array([targets[name].get(value, 0.0) for value in named[name]]) if name in (targets or {}) else
-              tempered(np.bincount(place, size, len(named[name]))) for name, place in zip(COLUMNS, places)]
-    weight = rake(size, places, shares)
-    chance = np.where(size > 0, np.minimum(weight / common_scale(size, weight), 1), 1)
-    kept = float((size * chance).sum() / max(size.sum(), 1))
+    weighted = stage(rake(cells, targets), "weights")
+    chance = F.when(F.col("tokens") > 0, F.least(F.col("weight") / common_scale(weighted), F.lit(1.0))).otherwise(1.0)
+    kept = weighted.agg(F.try_divide(F.sum(F.col("tokens") * chance), F.sum("tokens"))).first()[0] or 0.0
     _log.info("The draw is expected to keep %.1f %% of the tokens", 100 * kept)
-    table = docs.sparkSession.createDataFrame(
-        [(cell.source, cell.lang, cell.topic, float(w), float(c))
-         for cell, w, c in zip(cells, weight, chance)], "s string, l string, t string, weight double, chance double")
-    at = F.struct(*(F.when(own[name].isin(named[name]), own[name]).otherwise(REST) if name != "topic" else own[name]
-                    for name in COLUMNS))
-    joined = docs.withColumns({"_cell": at, "tokens": tokens}).join(
-        F.broadcast(table.select(F.struct("s", "l", "t").alias("_key"), "weight", "chance")), F.expr("_cell = _key"),
-        "left")
+    table = weighted.select(F.struct(*COLUMNS).alias("_key"), "weight", chance.alias("chance"))
+    if weighted.count() <= BROADCAST_CELLS:
+        table = F.broadcast(table)
+    joined = docs.withColumns({"_cell": F.struct(*(own[name].alias(name) for name in COLUMNS)), "tokens": tokens}).join(
+        table, F.expr("_cell = _key"), "left")
     number = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / F.lit(float(2 ** 53))
-    return joined.withColumns({"topic": F.col("_cell.col3"), "drawn": number < F.col("chance"),
+    return joined.withColumns({"topic": F.col("_cell.topic"), "drawn": number < F.col("chance"),
                                "share_kept": F.lit(kept)}).drop("_cell", "_key")
 
 

@@ -11,13 +11,23 @@ from leadlens.llm.sharding import place, slot_table
 from tests.llm.frames import DOCS, documents, words
 
 
-def test_raked_tokens_meet_all_targets():
-    tokens = np.array([50.0, 30, 15, 5, 0])
-    places = [np.array([0, 0, 1, 1, 2]), np.array([0, 1, 0, 1, 0])]
-    targets = [np.array([0.5, 0.4, 0.1]), np.array([0.3, 0.7])]
-    fitted = rake(tokens, places, targets) * tokens / tokens.sum()
-    assert np.allclose(np.bincount(places[0], fitted, 3), [5 / 9, 4 / 9, 0])
-    assert np.allclose(np.bincount(places[1], fitted, 2), targets[1])
+CELLS = "source string, lang string, topic string, tokens long"
+
+
+def test_raked_tokens_meet_all_targets(spark):
+    cells = spark.createDataFrame([("a", "x", "t", 50), ("a", "y", "t", 30), ("b", "x", "t", 15), ("b", "y", "t", 5),
+                                   ("c", "x", "t", 0)], CELLS)
+    rows = rake(cells, {"source": {"a": 0.5, "b": 0.4, "c": 0.1}, "lang": {"x": 0.3, "y": 0.7}}).collect()
+    fitted = {value: sum(row.weight * row.tokens / 100 for row in rows if value in tuple(row)) for value in "abcxy"}
+    assert np.allclose([fitted[value] for value in "abc"], [5 / 9, 4 / 9, 0])
+    assert np.allclose([fitted[value] for value in "xy"], [0.3, 0.7])
+
+
+def test_every_small_source_is_raised(spark):
+    cells = spark.range(6000).selectExpr("concat('s', id) source", "'en' lang", "'general' topic",
+                                         "if(id < 2000, 10000L, 1000L) tokens")
+    small, large = (rake(cells).where(f"tokens = {tokens}").agg({"weight": "avg"}).first()[0] for tokens in (1000, 10000))
+    assert np.isclose(small / large, 10 ** 0.15)
 
 
 def test_every_row_is_drawn_or_not_and_again_alike(spark):
