@@ -17,16 +17,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from leadlens.llm.joins import with_size_checked
 from leadlens.llm.text import pieces, shingle_set, texts
 from leadlens.sources.scratch import stage
 from leadlens.sources.tables import read_table
 
-#: Items searched for in one pass over the documents, which bounds what a task holds of them.
-ITEMS_TOGETHER = 20_000
-LONGEST_ITEM = 100_000
+#: Bytes of items searched for in one pass over the documents, which bounds what a task holds of them.
+ITEM_BYTES_TOGETHER = 20_000_000
 CONTAINMENT = 0.8
 #: Up to this many shingles: minima kept.  0.2 ** 20 is one in 10 ** 14.
 MINIMA = ((32, 12), (256, 16), (None, 20))
@@ -65,22 +63,30 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``doc_id``, ``item_id``, ``shared`` and ``item_shingles``.  Empty items
     and empty documents match nothing.  An item of fewer than five words is a
     single shingle, which only a document of exactly those words has.  Items
-    are searched for in blocks, each in one pass over the documents.
+    are searched for in blocks of bounded size, each in one pass over the
+    documents; an item larger than a block has a pass of its own.
     """
-    items = benchmark.where("text rlike '[^ \\\\t-\\\\r]'").select("item_id", "text").distinct()
-    too_long = items.where(F.length("text") > LONGEST_ITEM).count()
-    if too_long:
-        raise ValueError(f"{too_long} benchmark items are longer than {LONGEST_ITEM} characters")
-    blocks = max(1, -(-items.count() // ITEMS_TOGETHER))
     docs, found = docs.select("doc_id", "text"), None
-    for block in range(blocks):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
-        index = ItemIndex(list(zip(own["item_id"].to_pylist(), texts(own["text"].combine_chunks()))))
+    for index in _blocks(benchmark):
         leaks = docs.mapInArrow(_searcher(index), "doc_id long, item_id long, shared long, item_shingles long")
         found = leaks if found is None else found.union(leaks)
     return found
 
 
+def _blocks(benchmark: DataFrame) -> Iterator[ItemIndex]:
+    """Indexes of all items that are not empty, at least one; each holds as many items as fit together."""
+    items = benchmark.where("text rlike '[^ \\\\t-\\\\r]'").select("item_id", "text").distinct()
+    block, size = [], 0
+    for item_id, text in items.toLocalIterator():
+        text = text.encode()
+        if block and size + len(text) > ITEM_BYTES_TOGETHER:
+            yield ItemIndex(block)
+            block, size = [], 0
+        block.append((item_id, text))
+        size += len(text)
+    yield ItemIndex(block)
+
+
 def _searcher(index: ItemIndex):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from leadlens.llm import decontamination
 from leadlens.llm.decontamination import find_leaks, without_leaks
 from leadlens.llm.near_duplicates import near_duplicate_groups, parity_bits
 from leadlens.llm.text import shingle_set
@@ -85,3 +86,12 @@ def test_leaks_match_brute_force(spark):
     assert kept.columns == docs.columns
     assert {row.doc_id for row in kept.collect()} == set(range(len(texts))) - {d for d, _ in expected}
     assert find_leaks(docs, benchmark.limit(0)).collect() == []
+
+
+def test_items_of_any_length_are_found(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "ITEM_BYTES_TOGETHER", 50_000)
+    items = [" ".join(words(1, 30_000)), " ".join(words(2, 30)), " ".join(words(3, 30))]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = documents(spark, [f"{item} more" for item in items] + [" ".join(words(4, 30))])
+    assert {(row.doc_id, row.item_id) for row in find_leaks(docs, benchmark).collect()} == {(0, 0), (1, 1), (2, 2)}
+    assert [row.doc_id for row in without_leaks(docs, benchmark).collect()] == [3]
