@@ -18,7 +18,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from leadlens.llm.joins import with_size_checked
 from leadlens.llm.text import pieces, shingle_set, texts
 from leadlens.sources.scratch import stage
 from leadlens.sources.tables import read_table
@@ -101,9 +100,24 @@ def _searcher(index: ItemIndex):
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that contain no benchmark item."""
-    leaked = stage(find_leaks(docs, benchmark).select("doc_id").distinct(), "leaked")
-    return docs.join(with_size_checked(leaked), docs.doc_id.eqNullSafe(leaked.doc_id), "left_anti")
+    """The rows of ``docs`` that contain no benchmark item.
+
+    Each row is judged by its own text, so ``doc_id`` may be null or repeated.
+    """
+    left = None
+    for index in _blocks(benchmark):
+        # Storing what is left between passes keeps a task from holding several blocks.
+        left = (docs if left is None else stage(left, "without_leaks")).mapInArrow(_keeper(index), docs.schema)
+    return left
+
+
+def _keeper(index: ItemIndex):
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches):
+            yield batch.filter(pa.array([next(index.contained(shingle_set(text)), None) is None
+                                         for text in texts(batch.column("text"))], pa.bool_()))
+
+    return keep
 
 
 def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:

@@ -95,3 +95,10 @@ def test_items_of_any_length_are_found(spark, monkeypatch):
     docs = documents(spark, [f"{item} more" for item in items] + [" ".join(words(4, 30))])
     assert {(row.doc_id, row.item_id) for row in find_leaks(docs, benchmark).collect()} == {(0, 0), (1, 1), (2, 2)}
     assert [row.doc_id for row in without_leaks(docs, benchmark).collect()] == [3]
+
+
+def test_a_leak_without_id_takes_no_other_row_along(spark):
+    item, clean = " ".join(words(1, 30)), " ".join(words(2, 30))
+    docs = documents(spark, [item, clean]).selectExpr("cast(null as long) doc_id", "text", "lang")
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert [row.text for row in without_leaks(docs, benchmark).collect()] == [clean]
