@@ -32,7 +32,8 @@ class Rule:
     """Matches of ``pattern`` count if ``group`` has at least ``shortest`` characters.
 
     Raise ``version`` with every change of the rule, so that old blobs are
-    scanned again.
+    scanned again.  The ledger knows a rule by ``kind`` and ``version``, so
+    rules may be added, removed or moved; no two may have the same kind.
     """
 
     kind: str
@@ -51,7 +52,7 @@ RULES = (
     Rule("pem", 1, r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 1),
     Rule("webtoken", 1, r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 30),
 )
-LEDGER = "blob binary, rule int, version int, spans array<struct<start:bigint,end:bigint>>"
+LEDGER = "blob binary, kind string, version int, spans array<struct<start:bigint,end:bigint>>"
 
 
 def _matches(text: Column, number: int, rule: Rule) -> Column:
@@ -78,18 +79,21 @@ def scan_versions(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RU
     order; positions count code points and the end is exclusive.  A null
     content is empty.
     """
+    if len({rule.kind for rule in rules}) < len(rules):
+        raise ValueError("two rules have the same kind")
     spark = versions.sparkSession
     text = F.coalesce(F.col("content"), F.lit(""))
     blob = F.unhex(F.sha2(text.cast("binary"), 256))
     known = stage(versions.select("path", blob.alias("blob")), "versions")
-    current = F.array(*(F.struct(F.lit(i).alias("rule"), F.lit(rule.version).alias("version"))
+    current = F.array(*(F.struct(F.lit(i).alias("rule"), F.lit(rule.kind).alias("kind"),
+                                 F.lit(rule.version).alias("version"))
                         for i, rule in enumerate(rules)))
     wanted = known.groupBy("blob").agg(F.min("path").alias("path"))
     seen = _read_ledger(spark, ledger)
     if seen is None:
         todo = wanted.withColumn("todo", F.lit(2 ** len(rules) - 1))
     else:
-        done = seen.join(F.broadcast(spark.range(1).select(F.inline(current))), ["rule", "version"], "left_semi")
+        done = seen.join(F.broadcast(spark.range(1).select(F.inline(current))), ["kind", "version"])
         done = done.select("blob", "rule").distinct().groupBy("blob").agg(F.sum(F.expr("shiftleft(1, rule)")).alias("done"))
         todo = wanted.join(done, "blob", "left").withColumn(
             "todo", (F.lit(2 ** len(rules) - 1) - F.coalesce("done", F.lit(0))).cast("int")).where("todo != 0")
@@ -107,11 +111,11 @@ def scan_versions(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RU
         "span")).where("counts").groupBy("blob", "rule").agg(F.sort_array(F.collect_set("span")).alias("spans"))
     scanned = todo.select(F.col("new_blob").alias("blob"), "todo", F.inline(current)).where(
         "(todo & shiftleft(1, rule)) != 0").drop("todo")
-    scanned.join(spans, ["blob", "rule"], "left").select("blob", "rule", "version", "spans").write.mode("append").parquet(
+    scanned.join(spans, ["blob", "rule"], "left").select("blob", "kind", "version", "spans").write.mode("append").parquet(
         ledger)
 
     findings = _read_ledger(spark, ledger).where("spans is not null").join(
-        F.broadcast(spark.range(1).select(F.inline(current))), ["rule", "version"], "left_semi")
+        F.broadcast(spark.range(1).select(F.inline(current))), ["kind", "version"])
     findings = findings.select("blob", "rule", F.explode("spans").alias("span")).groupBy("blob").agg(F.sort_array(
         F.collect_set(F.struct("span.start", "rule", "span.end"))).alias("spans"))
     return known.join(findings, "blob", "left").select("path", "blob", F.coalesce(

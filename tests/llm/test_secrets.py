@@ -32,3 +32,12 @@ def test_spans_and_ledger(spark, tmp_path):
     assert _found(scan_versions(versions, ledger, newer).collect()) == _found(rows)
     assert spark.read.parquet(ledger).count() == scanned + 2
     assert scan_versions(versions.limit(0), str(tmp_path / "other")).collect() == []
+
+
+def test_ledger_knows_rules_by_kind(spark, tmp_path):
+    ledger = str(tmp_path / "ledger")
+    versions = spark.createDataFrame([(1, f"{KEY} 0123456789abcdef0")], "path long, content string")
+    access, hexadecimal = RULES[1], RULES[2]
+    scan_versions(versions, ledger, (access,))
+    spans = scan_versions(versions, ledger, (hexadecimal, access)).first().spans
+    assert [(span["rule"], span["start"]) for span in spans] == [(1, 0), (0, 21)]
