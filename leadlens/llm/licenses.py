@@ -11,6 +11,7 @@ too few of a template's bigrams is not compared with it.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from leadlens.sources.tables import read_table
 
 SIMILARITY = 0.8
 
-#: Notices and short licences, by their SPDX names; the words are those of the published texts.
+#: Mentions, notices and whole licences, by their SPDX names; the words are those of the published texts.
 TEMPLATES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
     "Apache-2.0 notice": (
@@ -51,9 +52,39 @@ TEMPLATES = {
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
         "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
         "option) any later version."),
+    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
+    "GPL-2.0 notice": (
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+        "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your "
+        "option) any later version."),
+    "LGPL-2.1": "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+    "LGPL-2.1 notice": (
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+        "Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your "
+        "option) any later version."),
+    "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3.",
+    "LGPL-3.0 notice": (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+        "option) any later version."),
+    "AGPL-3.0": "This work is licensed under the GNU Affero General Public License, version 3.",
+    "AGPL-3.0 notice": (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
+        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
+        "option) any later version."),
+    "BSD-2-Clause": "Licensed under the BSD 2-Clause License.",
+    "BSD-3-Clause": "Licensed under the BSD 3-Clause License.",
+    "MPL-2.0": "Licensed under the Mozilla Public License, Version 2.0.",
+    "MPL-2.0 notice": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
+    "CC0-1.0": "Licensed under CC0 1.0.",
     "CC-BY-4.0": "Licensed under CC BY 4.0.",
     "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
     "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
+    # Whole licences, without the advice on how to apply them that some end with.
+    **{f"{path.stem} text": path.read_text(encoding="utf-8")
+       for path in sorted((Path(__file__).parent / "license_texts").glob("*.txt"))},
 }
 
 _LETTERS = bytes(range(ord("A"), ord("Z") + 1))
@@ -79,6 +110,8 @@ class Scanner:
         self.templates = {name: np.unique(bigrams(text.encode())) for name, text in templates.items()}
         self.lengths = {name: len(bigrams(text.encode())) for name, text in templates.items()}
         self.all = np.unique(np.concatenate(list(self.templates.values())))
+        #: Which templates (columns) have which bigrams (rows).
+        self.has = np.stack([np.isin(self.all, template) for template in self.templates.values()], axis=1)
 
     def passages(self, text: bytes | None) -> Iterator[tuple[str, float, int, int]]:
         """Template, coefficient, first word and end word of the best passage for each template found.
@@ -91,12 +124,13 @@ class Scanner:
             return
         slot = np.minimum(np.searchsorted(self.all, pairs), len(self.all) - 1)
         at = np.flatnonzero(self.all[slot] == pairs)
+        has = self.has[slot[at]]
         found = []
-        for name, template in self.templates.items():
+        for (name, template), count, shared in zip(self.templates.items(), has.sum(axis=0), has.T):
             least = SIMILARITY * len(template) / (2 - SIMILARITY)  # fewer shared bigrams cannot reach the similarity
-            own = at[np.isin(pairs[at], template)]
-            if len(own) < least:
+            if count < least:
                 continue
+            own = at[shared]
             # Of the windows that begin at a shared bigram, take the one that holds most of them.
             length = self.lengths[name]
             held = np.searchsorted(own, own + length) - np.arange(len(own))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from leadlens.llm.licenses import TEMPLATES, find_licenses
+from leadlens.llm.licenses import TEMPLATES, Scanner, find_licenses
 from leadlens.llm.mixing import draw, rake
 from leadlens.llm.sharding import place, slot_table
 from tests.llm.frames import DOCS, documents, words
@@ -74,3 +74,13 @@ def test_licences_are_found_inside_long_texts(spark):
     found = find_licenses(documents(spark, texts + [filler, None, "", "License"])).collect()
     assert {(row.doc_id, row.license) for row in found} == set(enumerate(TEMPLATES))
     assert all(row.similarity > 0.9 and 2990 < row.first_word <= 3000 for row in found)
+
+
+def test_the_closest_version_of_a_licence_wins():
+    scanner = Scanner(TEMPLATES)
+    notice = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+              "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your "
+              "option) any later version.")
+    assert [found[0] for found in scanner.passages(notice.encode())] == ["GPL-2.0 notice"]
+    clauses = TEMPLATES["BSD-3-Clause text"].replace("the copyright holder nor", "Example Ltd nor")
+    assert [found[0] for found in scanner.passages(clauses.encode())] == ["BSD-3-Clause text"]
