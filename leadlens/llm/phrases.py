@@ -6,10 +6,10 @@ windows are counted.  Each run of words is the beginning of exactly one window,
 so a ROLLUP over the window's columns sums the counts of all shorter phrases,
 down to the number of words of the language.
 
-Most pairs of words are rare, and no frequent phrase holds a rare pair.  A sieve
-of fixed size therefore marks the pairs that may be frequent, and a window ends
-before a pair that is not marked.  Pairs that share a mark let some rare ones
-through, so the sieve saves work without changing what is found.
+Most runs of two or three words are rare, and no frequent phrase holds a rare
+run.  Sieves of fixed size therefore mark the runs that may be frequent, and a
+window ends before a run that is not marked.  Runs that share a mark let some
+rare ones through, so the sieves save work without changing what is found.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ LONGEST = 4
 FREQUENT, LISTED = 30, 2000
 #: A phrase goes if a longer one has this percentage of its occurrences.
 COVERED = 80
-#: The sieve has 2 ** 27 marks, which take 16 MB in each task.
+#: A sieve has 2 ** 27 marks, which take 16 MB in each task.
 SIEVE_BITS = 27
 #: Words counted together in a task.
 COUNTED_TOGETHER = 3_000_000
@@ -41,7 +41,7 @@ _WORDS = [f"w{i}" for i in range(1, LONGEST + 1)]
 _ENDS = b".,;:!?\n\v\f\r"
 _UPPER = bytes(range(ord("A"), ord("Z") + 1))
 _NORMAL = bytes.maketrans(_UPPER + _ENDS, _UPPER.lower() + b"." * len(_ENDS))
-_FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
+_FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 
 def collocations(docs: DataFrame, frequent: int = FREQUENT, listed: int = LISTED) -> DataFrame:
@@ -76,9 +76,11 @@ def collocations(docs: DataFrame, frequent: int = FREQUENT, listed: int = LISTED
         for width in range(2, LONGEST))).groupBy("lang", "phrase").agg(F.max("longer").alias("longer"))
     kept = scored.join(within, ["lang", "phrase"], "left").where(f"longer is null or 100 * longer < {COVERED} * a")
     best = Window.partitionBy("lang").orderBy(F.desc("best.score"), F.desc("a"), "phrase")
-    ranked = kept.withColumn("rank", F.row_number().over(best).cast("long")).where(F.col("rank") <= listed)
+    # With the limit right on the row number, Spark cuts each task's rows before they meet.
+    ranked = kept.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= listed)
     totals = counts.where("size = 0").select("lang", F.col("a").alias("n"))
-    return ranked.join(totals, "lang").select("lang", "rank", "phrase", "a", "best.l", "best.r", "n", "best.score")
+    return ranked.join(totals, "lang").select(
+        "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "best.l", "best.r", "n", "best.score")
 
 
 def _runs(width: int):
@@ -89,8 +91,9 @@ def _runs(width: int):
 
 def _phrase_counts(docs: DataFrame, frequent: int) -> DataFrame:
     """Occurrences ``a`` of every frequent phrase, by ``size``; size 0 holds the words of each language."""
-    sieve = _sieve(docs, frequent)
-    windows = docs.mapInArrow(lambda batches: _windows(batches, sieve),
+    sieves = [_sieve(docs, frequent, [])]
+    sieves.append(_sieve(docs, frequent, sieves[:]))
+    windows = docs.mapInArrow(lambda batches: _windows(batches, sieves),
                               ", ".join(["lang string", *(f"{word} string" for word in _WORDS), "n long"]))
     # A sum over a shorter beginning has nulls from its size on; padded windows would repeat it at greater sizes.
     rolled = windows.rollup("lang", *_WORDS).agg(F.sum("n").alias("a"), F.grouping_id().alias("rolled")).select(
@@ -101,9 +104,12 @@ def _phrase_counts(docs: DataFrame, frequent: int) -> DataFrame:
                  "phrases")
 
 
-def _sieve(docs: DataFrame, frequent: int) -> np.ndarray:
-    """One bit for each bucket of word pairs, set where a bucket has ``frequent`` pairs or more."""
-    full = docs.mapInArrow(_pair_buckets, "bucket long, n long").groupBy("bucket").agg(
+def _sieve(docs: DataFrame, frequent: int, shorter: list[np.ndarray]) -> np.ndarray:
+    """Marks for runs of two words, or of one more than the ``shorter`` sieves cover.
+
+    One bit for each bucket of runs, set where the bucket has ``frequent`` runs or more.
+    """
+    full = docs.mapInArrow(lambda batches: _run_buckets(batches, shorter), "bucket long, n long").groupBy("bucket").agg(
         F.sum("n").alias("n")).where(F.col("n") >= frequent)
     # Spark's bitmaps of 4096 bytes begin with the number 1.
     parts = full.groupBy(F.expr("bitmap_bucket_number(bucket + 1) - 1").alias("part")).agg(
@@ -114,10 +120,6 @@ def _sieve(docs: DataFrame, frequent: int) -> np.ndarray:
     return bits.ravel()
 
 
-def _marked(sieve: np.ndarray, buckets: np.ndarray) -> np.ndarray:
-    return (sieve[buckets >> 3] >> (buckets & 7).astype(np.uint8)) & 1 == 1
-
-
 def _runs_of_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes], np.ndarray]]:
     """Language, vocabulary and word numbers of many texts together; number 0 stands between clauses."""
     held: dict[str, tuple[dict[bytes, int], list[np.ndarray]]] = {}
@@ -142,30 +144,45 @@ def _emptied(held: dict) -> Iterator[tuple[str, list[bytes], np.ndarray]]:
         yield lang, list(numbers), np.concatenate([*rows, np.zeros(LONGEST, np.int64)])
 
 
-def _buckets(lang: str, vocabulary: list[bytes], first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64, len(vocabulary))
-    own = np.uint64(xxhash.xxh3_64_intdigest(lang.encode()))
-    mixed = mix(hashes[first] * _FACTORS[0] + hashes[second] * _FACTORS[1] + own)
-    return (mixed >> np.uint64(64 - SIEVE_BITS)).astype(np.int64)
-
-
-def _pair_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for lang, vocabulary, words in _runs_of_words(batches):
-        pairs = np.flatnonzero((words[:-1] > 0) & (words[1:] > 0))
-        found, n = np.unique(_buckets(lang, vocabulary, words[pairs], words[pairs + 1]), return_counts=True)
+class _Runs:
+    """Where a run of words of each length may begin, by the sieves so far."""
+
+    def __init__(self, lang: str, vocabulary: list[bytes], words: np.ndarray, sieves: list[np.ndarray]):
+        self.words, self.own = words, np.uint64(xxhash.xxh3_64_intdigest(lang.encode()))
+        self.hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64, len(vocabulary))
+        self.begins = [words > 0]
+        for sieve in sieves:
+            at, buckets = self.next_buckets()
+            self.begins.append(np.zeros(len(words), bool))
+            self.begins[-1][at] = (sieve[buckets >> 3] >> (buckets & 7).astype(np.uint8)) & 1
+
+    def next(self) -> np.ndarray:
+        """Places where both shorter runs of a run one word longer may be frequent."""
+        both = self.begins[-1].copy()
+        both[:-1] &= self.begins[-1][1:]
+        return both
+
+    def next_buckets(self) -> tuple[np.ndarray, np.ndarray]:
+        """These places, and the bucket of the longer run at each."""
+        at = np.flatnonzero(self.next())
+        total = np.full(len(at), self.own)
+        for i in range(len(self.begins) + 1):
+            total += self.hashes[self.words[at + i]] * _FACTORS[i]
+        return at, (mix(total) >> np.uint64(64 - SIEVE_BITS)).astype(np.int64)
+
+
+def _run_buckets(batches: Iterator[pa.RecordBatch], shorter: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    for run in _runs_of_words(batches):
+        found, n = np.unique(_Runs(*run, shorter).next_buckets()[1], return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["bucket", "n"])
 
 
-def _windows(batches: Iterator[pa.RecordBatch], sieve: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _windows(batches: Iterator[pa.RecordBatch], sieves: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
     for lang, vocabulary, words in _runs_of_words(batches):
-        follows = np.zeros(len(words), bool)  # whether the next word may belong to a phrase with this one
-        pairs = np.flatnonzero((words[:-1] > 0) & (words[1:] > 0))
-        follows[pairs] = _marked(sieve, _buckets(lang, vocabulary, words[pairs], words[pairs + 1]))
+        runs = _Runs(lang, vocabulary, words, sieves)
+        reaches = [*runs.begins[1:], runs.next()]
         begins = np.flatnonzero(words)
-        columns, goes_on = [words[begins]], np.ones(len(begins), bool)
-        for i in range(1, LONGEST):
-            goes_on = goes_on & follows[begins + i - 1]
-            columns.append(np.where(goes_on, words[begins + i], 0))
+        columns = [words[begins], *(np.where(reach[begins], words[begins + i], 0) for i, reach in enumerate(reaches, 1))]
         # Number the pairs of columns first, so that a whole window fits into 64 bits.
         halves = [np.unique(columns[i] * len(vocabulary) + columns[i + 1], return_inverse=True)[1]
                   for i in range(0, LONGEST, 2)]
