@@ -94,7 +94,7 @@ _SHIFT = np.uint64(0x9E3779B97F4A7C15)
 
 def bigrams(text: bytes | None) -> np.ndarray:
     """Hash of every pair of neighbouring words, in text order."""
-    words = word_hashes((text or b"").translate(_NORMAL).split())
+    words = word_hashes((text or b"").translate(_NORMAL))
     return words[:-1] * _SHIFT + words[1:]
 
 

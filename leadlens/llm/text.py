@@ -13,25 +13,30 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
 SHINGLE_WORDS = 5
-CACHED_WORDS = 400_000
 #: Bytes of text that a task works on at once.
 PIECE_BYTES = 4 * 2 ** 20
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                      0xA0761D6478BD642F], np.uint64)
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
+# A word's hash is a polynomial over codes of its bytes, taken from running sums over the whole text.  Powers of the
+# polynomial's odd base and of its inverse come from two small tables each, for the low and the high part of a place.
+_BASE = 0x9E3779B97F4A7C15
+_CODES = np.random.default_rng(1).integers(1, 2 ** 64, 256, np.uint64)
+_BLANK = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+_STEP = 2 ** 16
 
 
-_word_hashes = _WordHashes()
+def _power_tables(base: int) -> tuple[np.ndarray, np.ndarray]:
+    def powers(factor: int) -> np.ndarray:
+        return np.cumprod(np.array([1, *[factor] * (_STEP - 1)], np.uint64))
+
+    return powers(base), powers(pow(base, _STEP, 2 ** 64))
+
+
+_POWERS, _INVERSES = _power_tables(_BASE), _power_tables(pow(_BASE, -1, 2 ** 64))
 
 
 def texts(column: pa.Array) -> Iterator[bytes | None]:
@@ -63,27 +68,43 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def word_hashes(words: list[bytes]) -> np.ndarray:
-    """64-bit hash of each word."""
-    return np.fromiter(map(_word_hashes.__getitem__, words), np.uint64, len(words))
+def find_words(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """64-bit hash, begin and end of each word of a text, in order."""
+    data = np.frombuffer(text, np.uint8)
+    inside = np.zeros(len(data) + 2, bool)
+    inside[1:-1] = ~_BLANK[data]
+    begins = np.flatnonzero(inside[1:] & ~inside[:-1])
+    ends = np.flatnonzero(inside[:-1] & ~inside[1:])
+    sums = np.zeros(len(data) + 1, np.uint64)
+    for first in range(0, len(data), _STEP):
+        part = _CODES[data[first:first + _STEP]] * _POWERS[0][:len(data) - first]
+        sums[first + 1:first + 1 + len(part)] = part * _POWERS[1][first // _STEP]
+    np.cumsum(sums, out=sums)
+    hashes = mix((sums[ends] - sums[begins]) * _INVERSES[0][begins % _STEP] * _INVERSES[1][begins // _STEP])
+    return hashes, begins, ends
+
+
+def word_hashes(text: bytes) -> np.ndarray:
+    """64-bit hash of each word of a text, in order."""
+    return find_words(text)[0]
 
 
-def shingles(words: list[bytes]) -> np.ndarray:
+def shingles(text: bytes) -> np.ndarray:
     """Hash of each run of five words, in text order.
 
     Fewer than five words make one shingle of the whole sequence; no words
     make none.
     """
-    if not words:
-        return np.empty(0, np.uint64)
-    hashes = word_hashes(words)
-    width = min(len(words), SHINGLE_WORDS)
-    total = np.full(len(words) - width + 1, width, np.uint64)
+    hashes = word_hashes(text)
+    if not len(hashes):
+        return hashes
+    width = min(len(hashes), SHINGLE_WORDS)
+    total = np.full(len(hashes) - width + 1, width, np.uint64)
     for i in range(width):
-        total += hashes[i:len(words) - width + 1 + i] * _FACTORS[i]
+        total += hashes[i:len(hashes) - width + 1 + i] * _FACTORS[i]
     return mix(total)
 
 
 def shingle_set(text: bytes | None) -> np.ndarray:
     """Sorted distinct shingles of a text whose letters A-Z are lower-cased."""
-    return np.unique(shingles((text or b"").lower().split()))
+    return np.unique(shingles((text or b"").lower()))

@@ -14,7 +14,6 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +22,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from leadlens.llm.files import create, locate
-from leadlens.llm.text import pieces, texts
+from leadlens.llm.text import find_words, pieces, texts
 from leadlens.sources.scratch import new_folder, stage
 from leadlens.sources.tables import read_table
 
 SEQUENCE = 2048
 ROWS = 256
-CACHED_CHUNKS = 600_000
+#: Chunks of text, and ids of theirs, that a task remembers; they take about 25 MB.
+CACHED_CHUNKS, CACHED_IDS = 600_000, 3_000_000
 FILES = "file string, first_doc long, n_tokens long"
 INDEX = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64())])
 
@@ -42,8 +42,8 @@ class Encoder:
     """Encodes texts with a tokenizer that drops white space and lower-cases, remembering chunks it has met.
 
     Such a tokenizer treats chunks between spaces independently, so a text's
-    ids are those of its chunks in a row.  A text that may hold special tokens
-    is encoded whole.
+    ids are those of its chunks in a row.  Chunks are known by their 64-bit
+    hashes.  A text that may hold special tokens is encoded whole.
     """
 
     def __init__(self, path: str):
@@ -53,42 +53,41 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.numbers: dict[bytes, int] = {}
-        self.ids, self.begins, self.sizes = np.empty(0, self.type), np.empty(0, np.int64), np.empty(0, np.int64)
+        self.known, self.begins, self.sizes = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
+        self.ids = np.empty(0, self.type)
 
-    def _learn(self, chunks: list[bytes]) -> None:
+    def _learn(self, places: np.ndarray, hashes: np.ndarray, chunks: list[bytes]) -> None:
+        """Insert new chunks at their places among the known hashes, which ascend."""
         found = self.tokenizer.encode_batch_fast([chunk.decode() for chunk in chunks], add_special_tokens=False)
         ids = [one.ids for one in found]
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        self.begins = np.concatenate([self.begins, len(self.ids) + np.cumsum(sizes) - sizes])
-        self.sizes = np.concatenate([self.sizes, sizes])
+        self.known = np.insert(self.known, places, hashes)
+        self.begins = np.insert(self.begins, places, len(self.ids) + np.cumsum(sizes) - sizes)
+        self.sizes = np.insert(self.sizes, places, sizes)
         self.ids = np.concatenate([self.ids, np.fromiter((i for one in ids for i in one), self.type, sizes.sum())])
 
     def encode(self, documents: list[bytes]) -> list[np.ndarray]:
         """The ids of each text."""
-        if len(self.numbers) > CACHED_CHUNKS:
+        if len(self.known) > CACHED_CHUNKS or len(self.ids) > CACHED_IDS:
             self._forget()
         special = [b"<|" in text for text in documents]
-        words = [[] if whole else _PUNCTUATION.sub(rb" \1 ", text.lower()).split()
-                 for text, whole in zip(documents, special)]
-        numbers, known = self.numbers, len(self.numbers)
-        rows = [np.fromiter((numbers.setdefault(word, len(numbers)) for word in own), np.int64, len(own))
-                for own in words]
-        if len(numbers) > known:
-            self._learn(list(numbers)[known:])
-        return [np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, self.type) if whole
-                else self._gather(row) for text, whole, row in zip(documents, special, rows)]
-
-    def _gather(self, row: np.ndarray) -> np.ndarray:
+        parted = [b"" if whole else _PUNCTUATION.sub(rb" \1 ", text.lower()) for text, whole in zip(documents, special)]
+        joined = b" ".join(parted)
+        hashes, begins, ends = find_words(joined)
+        distinct, first, chunk = np.unique(hashes, return_index=True, return_inverse=True)
+        places = np.searchsorted(self.known, distinct)
+        new = np.searchsorted(self.known, distinct, "right") == places
+        if new.any():
+            self._learn(places[new], distinct[new], [joined[begins[i]:ends[i]] for i in first[new]])
+            places = np.searchsorted(self.known, distinct)
+        row = places[chunk]
         sizes = self.sizes[row]
-        ends = np.cumsum(sizes)
-        shift = np.repeat(self.begins[row] - ends + sizes, sizes)
-        return self.ids[shift + np.arange(len(shift))]
-
-
-@cache
-def _encoder(path: str) -> Encoder:
-    return Encoder(path)
+        until = np.concatenate([[0], np.cumsum(sizes)])
+        ids = self.ids[np.repeat(self.begins[row] - until[:-1], sizes) + np.arange(until[-1])]
+        ends_of_texts = np.searchsorted(begins, np.cumsum([len(text) + 1 for text in parted]))
+        own = np.split(ids, until[ends_of_texts][:-1])
+        return [np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, self.type) if whole else part
+                for text, whole, part in zip(documents, special, own)]
 
 
 def write_tokens(docs: DataFrame, tokenizer: str, folder: str, end_id: int, length: int = SEQUENCE) -> DataFrame:
@@ -103,7 +102,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str, end_id: int, leng
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, sink = _encoder(tokenizer), None
+        encoder, sink = Encoder(tokenizer), None
         for batch in pieces(batches):
             for first in range(0, batch.num_rows, 256):
                 part = batch.slice(first, 256)
