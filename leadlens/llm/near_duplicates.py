@@ -40,7 +40,7 @@ from leadlens.sources.scratch import stage
 from leadlens.sources.tables import read_table
 
 #: Shingles counted together in a task, and how many widespread ones the order of cells regards.
-COUNTED_TOGETHER = 3_000_000
+COUNTED_TOGETHER = 1_000_000
 WIDESPREAD = 200_000
 SMALLEST_SKETCH = 6
 #: One further cell for so many shingles.

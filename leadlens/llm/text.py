@@ -8,6 +8,7 @@ corpus of a billion documents meet with a chance of about one in a million.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,7 +17,8 @@ import pyarrow.compute as pc
 
 SHINGLE_WORDS = 5
 #: Bytes of text that a task works on at once.
-PIECE_BYTES = 4 * 2 ** 20
+PIECE_BYTES = 2 ** 20
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                      0xA0761D6478BD642F], np.uint64)
 
@@ -49,8 +51,8 @@ def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     What a task derives from its texts then takes the same memory however many
     rows a batch has.  A longer text keeps its row to itself or to few others.
-    After each batch Arrow gives back what it no longer uses, which a worker
-    that waits for its next task would else keep.
+    After each batch Arrow and the C library give back what they no longer use,
+    which a worker that waits for its next task would else keep.
     """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
@@ -59,6 +61,8 @@ def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for begin, end in zip(begins, [*begins[1:], batch.num_rows]):
             yield batch.slice(begin, end - begin)
         pa.default_memory_pool().release_unused()
+        if _trim:
+            _trim(0)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
