@@ -133,11 +133,15 @@ def funnel_lead_level(daily: DataFrame, sch_credit: DataFrame, txn_credit: DataF
         *[c for c in daily.columns if c not in ("phone", "lead_date", "lead_source")])
 
 
+def first_loans(visits: DataFrame) -> DataFrame:
+    """Date of each phone's first completed loan."""
+    return (completed_visits(visits).filter(F.col("phone").isNotNull())
+            .groupBy("phone").agg(F.min("visit_date").alias("first_loan_date")))
+
+
 def customer_new_repeat(daily: DataFrame, visits: DataFrame) -> DataFrame:
     """Repeat only if the phone's first completed loan is strictly before the lead."""
-    first = (completed_visits(visits).filter(F.col("phone").isNotNull())
-             .groupBy("phone").agg(F.min("visit_date").alias("first_loan_date")))
-    out = daily.select("phone", "lead_date").join(first, "phone", "left")
+    out = daily.select("phone", "lead_date").join(first_loans(visits), "phone", "left")
     return out.withColumn("customer_type", F.when(F.col("first_loan_date") < F.col("lead_date"), "Repeat")
                           .otherwise("New"))
 

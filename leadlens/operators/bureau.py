@@ -24,7 +24,8 @@ from pyspark.sql import types as T
 
 from leadlens.functions.amounts import parse_number
 from leadlens.functions.dates import parse_day
-from leadlens.operators.ranking import flag
+from leadlens.functions.phones import phone_key
+from leadlens.operators.ranking import first_per_key, flag
 from leadlens.operators.temporal import asof_join
 
 GOLD_TYPE = "191"
@@ -88,23 +89,63 @@ def union_snapshots(*extracts: DataFrame) -> DataFrame:
     return out
 
 
-def clean(lines: DataFrame, lead_phones: DataFrame) -> DataFrame:
-    """Typed, deduplicated tradelines of people with leads."""
-    b = lines.select(
-        F.trim("person_id").alias("person"), "account_no", F.trim("account_type").alias("account_type"),
-        F.upper(F.trim("lender_class")).alias("_lc"), "open_raw", "close_raw", "amount_raw")
-    b = b.join(lead_phones.select(F.col("phone").alias("person")).distinct(), "person", "left_semi")
+def _lender() -> Column:
+    known = F.upper(F.trim("lender_class"))
+    return F.when(known.isin(*LENDER_CLASSES), known).otherwise(F.lit(OTHER_LENDER))
+
+
+def typed_lines(lines: DataFrame) -> DataFrame:
+    """Tradelines of the text extract with their proper types, for everyone."""
     amount = (F.when(F.trim("amount_raw") == "", F.lit(0.0))
                .when(F.lower("amount_raw").contains("e"), F.lit(EXPONENT_AMOUNT))
                .otherwise(parse_number("amount_raw")))
-    out = b.select(
-        "person", "account_no", "account_type",
-        F.when(F.col("_lc").isin(*LENDER_CLASSES), F.col("_lc")).otherwise(F.lit(OTHER_LENDER)).alias("lender"),
-        parse_day("open_raw").alias("open_date"),
-        F.coalesce(parse_day("close_raw"), F.lit(OPEN_CLOSE_DATE)).alias("close_date"),
-        amount.alias("amount"),
-        flag(F.col("account_type") == GOLD_TYPE).alias("is_gold"))
-    return out.distinct()
+    return lines.select(
+        F.trim("person_id").alias("person"), "account_no", F.trim("account_type").alias("account_type"),
+        _lender().alias("lender"), parse_day("open_raw").alias("open_date"),
+        F.coalesce(parse_day("close_raw"), F.lit(OPEN_CLOSE_DATE)).alias("close_date"), amount.alias("amount"), "pulled_on")
+
+
+def typed_extract(extract: DataFrame) -> DataFrame:
+    """Tradelines of the second supplier in the columns of ``typed_lines``.
+
+    The person arrives as a floating-point number, often with a country code in front.
+    """
+    person = F.right(F.col("customer_no").cast("decimal(38,0)").cast("string"), F.lit(10))
+    return extract.select(
+        person.alias("person"), "account_no", F.col("account_type").cast("string").alias("account_type"),
+        _lender().alias("lender"), "open_date", F.coalesce("close_date", F.lit(OPEN_CLOSE_DATE)).alias("close_date"),
+        F.coalesce("amount", F.lit(0.0)).alias("amount"), "pulled_on")
+
+
+def unusable(lines: DataFrame) -> DataFrame:
+    """``lines`` with the ``reason`` why a line can't be used: no valid person, or no account number."""
+    return lines.withColumn("reason", F.when(phone_key("person").isNull(), "person").when(
+        F.coalesce(F.trim("account_no"), F.lit("")) == "", "account"))
+
+
+def latest_accounts(lines: DataFrame) -> DataFrame:
+    """Each account as the line pulled last has it.
+
+    ``lines`` are typed lines with their ``supplier``.  Of lines pulled on the
+    same day, those of ``extract`` come before those of ``lines``, then the
+    smallest type, lender, dates and amount.  ``pulls`` counts the days on which
+    the account was pulled.  The latest state of each day is found first, so
+    repeated lines combine before they are shuffled.
+    """
+    account = ["person", "account_no"]
+    state = ["account_type", "lender", "open_date", "close_date", "amount"]
+    daily = first_per_key(lines, [*account, "pulled_on"], [(name, "asc") for name in ("supplier", *state)],
+                          [*state, "supplier"])
+    latest = daily.groupBy(*account).agg(F.max_by(F.struct(*state, "pulled_on", "supplier"), "pulled_on").alias("last"),
+                                         F.count("pulled_on").alias("pulls"))
+    return latest.select(*account, "last.*", "pulls")
+
+
+def clean(lines: DataFrame, lead_phones: DataFrame) -> DataFrame:
+    """Typed, deduplicated tradelines of people with leads."""
+    people = lead_phones.select(F.col("phone").alias("person")).distinct()
+    return typed_lines(lines).drop("pulled_on").withColumn("is_gold", flag(F.col("account_type") == GOLD_TYPE)).join(
+        people, "person", "left_semi").distinct()
 
 
 def renewals(cleaned: DataFrame, days: int = RENEWAL_DAYS) -> DataFrame:

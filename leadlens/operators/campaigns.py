@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadlens.functions.cities import city_code, normalize_city
+from leadlens.operators.leads import merge_archive
 from leadlens.operators.ranking import first_per_key, flag
 
 DIM_COLUMNS: tuple[str, ...] = (
@@ -101,57 +102,6 @@ def with_bucket(daily: DataFrame, buckets: DataFrame, cols: Sequence[str] = ("bu
     return daily.join(buckets.select("record_id", *cols), "record_id", "left")
 
 
-def channel_hierarchy(mapped: DataFrame, affiliates: Sequence[str] = AFFILIATES) -> DataFrame:
-    """Channel source, channel and reporting levels 2-4 of mapped leads.
-
-    ``channel_source`` is the bucket, else a rule on the source (affiliate,
-    paid app, organic app, google, website, referral, sms).  The channel is
-    the first of Discovery, Youtube, SEM, GDN or Facebook named in the channel
-    source, else the channel source.  Levels 2-4 refine the channel.
-    """
-    src = F.lower(F.trim("lead_source"))
-    bucket_ok = F.col("bucket").isNotNull() & (F.trim("bucket") != "") & (F.col("bucket") != "#N/A")
-    is_aff = src.isin(*affiliates)
-    from_source = (F.when(is_aff, F.lit("Affiliate"))
-                    .when(src.contains("app") & (F.col("priority") != 3), F.lit("Paid App"))
-                    .when(src.contains("app"), F.lit("Organic App"))
-                    .when(src.contains("google"), F.lit("SEM"))
-                    .when(src.contains("website"), F.lit("Website"))
-                    .when(F.col("priority") == 1, F.lit("Referral"))
-                    .when(src.contains("sms"), F.lit("sms"))
-                    .otherwise(F.col("lead_source")))
-    out = mapped.withColumn("channel_source", F.when(bucket_ok, F.col("bucket")).otherwise(from_source))
-    cs = F.lower(F.col("channel_source"))
-    channel = (F.when(cs.contains("discovery"), "Discovery").when(cs.contains("yt"), "Youtube")
-                .when(cs.contains("sem"), "SEM").when(cs.contains("gdn"), "GDN")
-                .when(cs.contains("facebook") | cs.contains("fb - rq"), "Facebook")
-                .otherwise(F.col("channel_source")))
-    out = out.withColumn("channel", channel)
-    ch = F.col("channel")
-    cg = F.lower(F.coalesce(F.col("channel_group"), F.lit("")))
-    level2 = (F.when(ch == "SEM", F.col("channel_source"))
-               .when(ch.isin("Youtube", "Discovery", "GDN"), F.col("channel_source"))
-               .when(ch == "Facebook", F.when(cg.contains("atl"), "ATL").when(cg.contains("app"), "App")
-                     .otherwise("Web"))
-               .when(ch == "Website", F.when(src.contains("blog") | src.contains("static")
-                                             | src.contains("website"), "SEO").otherwise("NonSEO"))
-               .when(ch == "Affiliate", F.when(src == "digitalatl", "ATL").otherwise("DM"))
-               .when(ch == "Organic App", F.when(src.contains("exp"), "Experiment").otherwise("Regular"))
-               .when(src == "google-app", F.col("medium"))
-               .otherwise(ch))
-    out = out.withColumn("level2", level2)
-    level3 = (F.when(ch == "SEM", F.col("search_bucket"))
-               .when(ch == "Facebook", F.col("channel_source"))
-               .when((ch == "Affiliate") & (F.col("level2") == "ATL"), F.col("medium"))
-               .when(ch == "Affiliate", F.col("lead_source"))
-               .otherwise(F.col("level2")))
-    out = out.withColumn("level3", level3)
-    level4 = (F.when(ch == "SEM", F.col("sub_bucket"))
-               .when(ch == "Facebook", F.col("channel_group"))
-               .otherwise(F.col("level3")))
-    return out.withColumn("level4", level4)
-
-
 def affiliate_partner(affiliates: Sequence[str] = AFFILIATES):
     """Affiliate partner of a lead: its source if listed, else the record's own source if listed.
 
@@ -176,11 +126,34 @@ def affiliate_map(daily: DataFrame, affiliates: Sequence[str] = AFFILIATES) -> D
                     city_code(normalize_city("city")).alias("city_code"), *rest)
 
 
+def is_qualified():
+    """Whether a lead qualifies, from its ``bucket`` and the day's intent ``max_cta_id``."""
+    b, cta = F.col("bucket"), F.col("max_cta_id")
+    return (_any_contains(b, QUALIFY_ANY)
+            | (cta.isin(1, 2) & _any_contains(b, QUALIFY_INTENT_1_2))
+            | ((cta == 2) & _any_contains(b, QUALIFY_INTENT_2)))
+
+
 def qualify(daily_with_bucket: DataFrame) -> DataFrame:
     """Qualified lead flag from the bucket and the day's intent."""
-    b = F.col("bucket")
-    cta = F.col("max_cta_id")
-    q = (_any_contains(b, QUALIFY_ANY)
-         | (cta.isin(1, 2) & _any_contains(b, QUALIFY_INTENT_1_2))
-         | ((cta == 2) & _any_contains(b, QUALIFY_INTENT_2)))
-    return daily_with_bucket.select("phone", "lead_date", "bucket", "max_cta_id", flag(q).alias("qualified"))
+    return daily_with_bucket.select("phone", "lead_date", "bucket", "max_cta_id", flag(is_qualified()).alias("qualified"))
+
+
+def map_with_archive(live: DataFrame, archive: DataFrame, campaigns: DataFrame, first_loans: DataFrame) -> DataFrame:
+    """Live daily leads under today's campaign mapping beside archived leads under the one of their time.
+
+    ``archive`` rows keep their labels, whatever ``campaigns`` says today.  Rows
+    of both without a usable bucket take labels from their source, and rows
+    without a channel group go.  ``first_loans`` has each phone's first
+    completed loan, which tells new from repeat customers.
+    """
+    labels = ["bucket", "channel_group", "search_bucket"]
+    live = campaign_map(live.withColumnRenamed("record_id", "lead_id").select(
+        "lead_id", "phone", "lead_date", "lead_source", "campaign", "city", "max_cta_id"), campaigns)
+    rows = merge_archive(live, archive).withColumns({"channel_grouping": F.lit(None).cast("string"),
+                                                     "type": F.lit(None).cast("string")})
+    rows = campaign_fallback(rows).join(first_loans, "phone", "left")
+    return rows.select("origin", "lead_id", "phone", "lead_date", "lead_source", "campaign",
+                       normalize_city("city").alias("city"), F.col("max_cta_id").cast("int").alias("max_cta_id"), *labels,
+                       flag(is_qualified()).alias("qualified"),
+                       F.when(F.col("first_loan_date") < F.col("lead_date"), "Repeat").otherwise("New").alias("customer_type"))

@@ -302,17 +302,35 @@ def dedup_channel(conformed: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     return others.unionByName(apps.select(*others.columns))
 
 
+# Sources of paid campaigns and of the lender's own site, by parts of their names.
+PAID_PARTS: tuple[str, ...] = ("google", "facebook", "fb", "youtube")
+WEB_PARTS: tuple[str, ...] = ("website", "organic")
+
+
+def archived_leads(archive: DataFrame) -> DataFrame:
+    """Rows of the frozen lead archive, each archive id once, with phone and intent read as for live leads.
+
+    The labels that an older campaign mapping gave them stay as they are.
+    """
+    return archive.dropDuplicates(["archive_id"]).select(
+        F.col("archive_id").alias("lead_id"), phone_key("phone").alias("phone"), "lead_date", "lead_source", "campaign",
+        "city", intent("cta_id").alias("max_cta_id"), "bucket", "channel_group", "search_bucket")
+
+
 def merge_archive(live: DataFrame, archive: DataFrame,
-                  displacing: Sequence[str] = ("paid", "web")) -> DataFrame:
-    """Archive rows of the displacing kinds replace live rows of the same phone-day.
+                  displacing: Sequence[str] = (*PAID_PARTS, *WEB_PARTS)) -> DataFrame:
+    """Archive rows from paid and web sources replace live rows of the same phone and day.
 
-    Live rows whose phone-day appears among the archive's displacing rows are
-    removed (an anti join on phone and day, so null keys do no harm), then the
-    whole archive is appended.
+    Live rows whose phone-day appears among them are removed (an anti join on
+    phone and day, so null keys do no harm), then the whole archive is appended.
+    ``origin`` says where a row is from; columns that one side lacks are null.
     """
-    displace = archive.filter(F.col("kind").isin(*displacing)).select("phone", "lead_date").distinct()
+    source = F.lower("lead_source")
+    displace = archive.where(F.greatest(*(source.contains(part) for part in displacing))).select(
+        "phone", "lead_date").distinct()
     kept = live.join(displace, ["phone", "lead_date"], "left_anti")
-    return kept.unionByName(archive, allowMissingColumns=True)
+    return kept.withColumn("origin", F.lit("live")).unionByName(archive.withColumn("origin", F.lit("archive")),
+                                                                allowMissingColumns=True)
 
 
 def first_seen(form_days: DataFrame, call_days: DataFrame) -> DataFrame:

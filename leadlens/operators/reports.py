@@ -259,3 +259,86 @@ def _lag_bands(push: str) -> list[Column]:
             short_band(push, "preferred_date").alias("push_pref"),
             short_band(push, "visit_date").alias("push_visit"),
             short_band("preferred_date", "visit_date").alias("pref_visit")]
+
+
+def campaign_return(ads: DataFrame, leads: DataFrame, loan_credit: DataFrame) -> DataFrame:
+    """What each campaign cost and brought per month.
+
+    ``leads`` are daily leads with ``qualified``; ``loan_credit`` has the loan of
+    each lead that got one, which counts in the lead's month.  Costs and returns
+    are stacked and summed once, so a null campaign is a group like any other.
+    """
+    def rows(table: DataFrame, campaign: str, day: str, **values: Column) -> DataFrame:
+        name = F.lower(F.trim(campaign))
+        return table.select(F.when(name != "", name).alias("campaign"), month_key(day).alias("month"), *(
+            values.get(column, F.lit(0)).cast(kind).alias(column) for column, kind in kinds.items()))
+
+    kinds = {"clicks": "bigint", "spend": "decimal(28,2)", "leads": "bigint", "qualified": "bigint", "loans": "bigint",
+             "amount": "decimal(18,2)"}
+    credited = leads.join(loan_credit.select("phone", "lead_date", "txn_date", "amount"), ["phone", "lead_date"], "left")
+    both = rows(ads.dropDuplicates(["ad_id", "date"]), "campaign_name", "date", clicks=F.col("clicks"),
+                spend=F.col("spend")).union(
+        rows(credited, "campaign", "lead_date", leads=F.lit(1), qualified=F.col("qualified"),
+             loans=flag(F.col("txn_date").isNotNull()), amount=F.col("amount")))
+    sums = both.groupBy("campaign", "month").agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in kinds))
+    spend = F.col("spend").cast("double")
+    return sums.select("campaign", "month", "clicks", F.col("spend").cast("decimal(38,2)").alias("spend"), "leads",
+                       "qualified", "loans", F.col("amount").cast("decimal(28,2)").alias("amount"),
+                       F.when(F.col("leads") > 0, spend / F.col("leads")).alias("cost_per_lead"),
+                       F.when(F.col("loans") > 0, spend / F.col("loans")).alias("cost_per_loan"))
+
+
+def app_campaigns(identity: DataFrame, funnel: DataFrame, credit: DataFrame, ads: DataFrame) -> DataFrame:
+    """App-install campaigns by day, from spend to loans.
+
+    A lead belongs to the campaign of its phone's latest install up to its day.
+    Schedules and loans count on the lead's day (``_ce``) and on their own day
+    (``_bd``).  All facts are stacked on one row of days and summed once.
+    """
+    installs = identity.select("phone", "device_id", F.lower("campaign_key").alias("campaign"), "first_install",
+                               F.to_date("first_install").alias("d"))
+    latest = first_per_key(installs, ["phone", "d"], [("first_install", "desc"), ("campaign", "asc")], ["campaign"])
+    leads = asof_join(funnel.select("phone", "lead_date", "sch", "sch_date", "txn", "txn_date"), latest, "phone", "phone",
+                      "lead_date", "d", ["campaign"], out="install").where("install is not null")
+    app = credit.where("app_credit = 1").select("phone", F.lit(1).alias("app_lead"))
+    leads = leads.join(app, "phone", "left").withColumn("campaign", F.col("install.campaign"))
+    names = ("impressions", "clicks", "spend", "installs", "leads", "app_leads", "sch_ce", "txn_ce", "sch_bd", "txn_bd")
+
+    def rows(table: DataFrame, day: str, **values: Column | str) -> DataFrame:
+        kinds = {"spend": "decimal(28,2)"}
+        return table.select("campaign", F.col(day).alias("d"), *(
+            F.coalesce(values.get(name, F.lit(0)), F.lit(0)).cast(kinds.get(name, "bigint")).alias(name) for name in names))
+
+    spent = ads.withColumnRenamed("campaign_name", "campaign").join(installs.select("campaign").distinct(), "campaign",
+                                                                    "left_semi")
+    stacked = (rows(spent, "date", impressions=F.col("impressions"), clicks=F.col("clicks"), spend=F.col("spend"))
+               .union(rows(installs.select("campaign", "d", "device_id").distinct(), "d", installs=F.lit(1)))
+               .union(rows(leads, "lead_date", leads=F.lit(1), app_leads=F.col("app_lead"), sch_ce=F.col("sch"),
+                           txn_ce=F.col("txn")))
+               .union(rows(leads.where("sch = 1"), "sch_date", sch_bd=F.lit(1)))
+               .union(rows(leads.where("txn = 1"), "txn_date", txn_bd=F.lit(1))))
+    return stacked.groupBy("campaign", "d").agg(*(
+        F.sum(name).cast("decimal(38,2)" if name == "spend" else "bigint").alias(name) for name in names))
+
+
+def day_reach(events: DataFrame, bits: int = 14) -> DataFrame:
+    """Leads and a sketch of their phones for each day and source; a sketch takes at most ``2 ** bits`` bytes."""
+    return events.where("phone is not null").groupBy(
+        "lead_date", F.coalesce(F.lower(F.trim("lead_source")), F.lit("unknown")).alias("lead_source")).agg(
+        F.count(F.lit(1)).alias("records"), F.hll_sketch_agg("phone", bits).alias("phones"))
+
+
+def period_reach(days: DataFrame) -> DataFrame:
+    """Leads and distinct phones per day, week, month and in all, from the summaries of ``day_reach``.
+
+    A period's sketch is the union of its days' sketches, so no lead is read again.  Source ``ALL`` covers all sources.
+    """
+    first = days.agg(F.min("lead_date")).first()[0]
+    periods = F.array(*(F.named_struct(F.lit("period"), F.lit(name), F.lit("start"), start) for name, start in (
+        ("day", F.col("lead_date")), ("week", week_start("lead_date")), ("month", F.trunc("lead_date", "month")),
+        ("all", F.lit(first).cast("date")))))
+    spread = days.select(
+        F.explode(periods).alias("p"), F.explode(F.array("lead_source", F.lit("ALL"))).alias("lead_source"), "records",
+        "phones")
+    return spread.groupBy("p.period", "p.start", "lead_source").agg(
+        F.sum("records").alias("records"), F.hll_sketch_estimate(F.hll_union_agg("phones")).cast("double").alias("phones"))

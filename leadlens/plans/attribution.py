@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlens.operators import attribution as attr
+from leadlens.operators import journeys
 from leadlens.plans.context import LeadContext
 
 
@@ -75,3 +76,9 @@ def attr_txn_campaign(spark: SparkSession, base: str) -> DataFrame:
     """Campaign, first lead, previous loan and week of each completed loan."""
     ctx = LeadContext(spark, base)
     return attr.attr_txn_campaign(ctx.t.loan_visits, leads_with_bucket(ctx))
+
+
+def attr_removal_effect(spark: SparkSession, base: str) -> DataFrame:
+    """Multi-touch credit of each lead source, by the loans that would be lost without it."""
+    ctx = LeadContext(spark, base)
+    return journeys.removal_credit(ctx.touches, ctx.completed)

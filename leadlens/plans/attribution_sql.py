@@ -194,11 +194,13 @@ MASTER_CTES = f"""paid_records AS (
   SELECT d.record_id, p.campaign_key FROM app_daily d JOIN paid p ON p.phone = d.phone AND p.lead_date = d.lead_date),
 master_events AS (
   SELECT c.record_id, c.feed, c.phone, c.lead_ts, c.lead_date,
-         CASE WHEN pr.campaign_key IS NOT NULL THEN 'app-paid' ELSE c.lead_source END AS lead_source,
-         coalesce(pr.campaign_key, c.campaign) AS campaign, c.city, c.cta_id, c.priority
+         CASE WHEN pr.campaign_key IS NOT NULL THEN 'app-paid' WHEN c.priority = 3 THEN 'app-unpaid'
+              ELSE c.lead_source END AS lead_source,
+         coalesce(pr.campaign_key, c.campaign) AS campaign, ev.medium, c.city, c.cta_id, c.priority
   FROM conformed c LEFT JOIN paid_records pr ON pr.record_id = c.record_id
+  JOIN events ev ON ev.record_id = c.record_id
   UNION ALL
-  SELECT call_id, 'call', phone, lead_ts, lead_date, lead_source, NULL, city, -1, 2 FROM call_leads),
+  SELECT call_id, 'call', phone, lead_ts, lead_date, lead_source, NULL, NULL, city, -1, 2 FROM call_leads),
 channelled AS (
   SELECT *, CASE WHEN contains({_SRC}, 'website') THEN 'website' WHEN priority = 1 THEN 'referral'
                  WHEN contains({_SRC}, 'sms') THEN 'sms' WHEN contains({_SRC}, 'google') THEN 'google'

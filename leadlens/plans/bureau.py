@@ -9,6 +9,7 @@ from leadlens.functions.cities import normalize_city
 from leadlens.functions.dates import month_key
 from leadlens.operators import bureau, calls
 from leadlens.plans.context import LeadContext
+from leadlens.sources import sinks
 
 
 # Outcome tags and the report columns counting them.
@@ -69,9 +70,10 @@ def history_report(ctx: LeadContext) -> DataFrame:
 
 def bureau_history_report(spark: SparkSession, base: str) -> DataFrame:
     """Per daily lead: prior credit history, segment, lender affinity, gold loans of the next 30 days, and
-    whether the lead took a loan, a fresh one, and a fresh one as a new customer.
+    whether the lead took a loan, a fresh one, and a fresh one as a new customer.  The report is stored as a
+    snapshot, and the stored rows are returned.
     """
-    return history_report(LeadContext(spark, base))
+    return sinks.full_refresh(history_report(LeadContext(spark, base)), sinks.mart_path(spark, base, "bureau_history"))
 
 
 def bureau_dominant_lender(spark: SparkSession, base: str) -> DataFrame:
@@ -152,3 +154,11 @@ def bureau_intent_report(spark: SparkSession, base: str) -> DataFrame:
                  .agg(*[F.max(F.when(F.col("outcome") == o, 1).otherwise(0)).alias(name) for o, name in OUTCOMES]))
     return per_phone.groupBy(*keys).agg(F.count(F.lit(1)).alias("new_leads"),
                                         *[F.sum(name).cast("bigint").alias(name) for _, name in OUTCOMES])
+
+
+def bureau_union_snapshots(spark: SparkSession, base: str) -> DataFrame:
+    """Both suppliers' tradelines as one text table, whatever types they arrive in."""
+    t = LeadContext(spark, base).t
+    named = {"customer_no": "person_id", "open_date": "open_raw", "close_date": "close_raw", "amount": "amount_raw",
+             "balance": "balance_raw", "arrears": "arrears_raw"}
+    return bureau.union_snapshots(t.bureau_lines, t.bureau_extract.withColumnsRenamed(named))

@@ -209,3 +209,25 @@ outcome AS (
   FROM lead_outcome)"""
 
 OUTCOME = with_ctes(*FUNNEL_CHAIN, CLEAN, NEXT_LOAN_CTE, EXPOSURE, OUTCOME_CTE) + "SELECT * FROM outcome\n"
+
+LATEST_ACCOUNTS = f"""
+WITH all_lines AS (
+  SELECT trim(person_id) AS person, account_no, trim(account_type) AS account_type, lender_class,
+         {day('open_raw')} AS open_date, coalesce({day('close_raw')}, DATE '2030-01-01') AS close_date,
+         CASE WHEN trim(amount_raw) = '' THEN 0 WHEN contains(lower(amount_raw), 'e') THEN 1000000
+              ELSE TRY_CAST(trim(replace(amount_raw, ',', '')) AS DOUBLE) END AS amount, pulled_on, 'lines' AS supplier
+  FROM bureau_lines
+  UNION ALL
+  SELECT right(CAST(CAST(customer_no AS BIGINT) AS VARCHAR), 10), account_no, CAST(account_type AS VARCHAR), lender_class,
+         open_date, coalesce(close_date, DATE '2030-01-01'), coalesce(amount, 0), pulled_on, 'extract'
+  FROM bureau_extract),
+named AS (
+  SELECT * REPLACE (CASE WHEN upper(trim(lender_class)) IN ('PVT', 'PUB', 'NBF') THEN upper(trim(lender_class))
+                    ELSE 'Others' END AS lender_class)
+  FROM all_lines WHERE {phone('person')} IS NOT NULL AND trim(account_no) <> '')
+SELECT person, account_no, account_type, lender_class AS lender, open_date, close_date, amount, pulled_on, supplier,
+       (SELECT count(DISTINCT o.pulled_on) FROM named o WHERE o.person = n.person AND o.account_no = n.account_no) AS pulls
+FROM named n
+QUALIFY row_number() OVER (PARTITION BY person, account_no ORDER BY pulled_on DESC, supplier, account_type, lender_class,
+                           open_date, close_date, amount) = 1
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlens.operators import campaigns
+from leadlens.operators import campaigns, channels
 from leadlens.plans.context import LeadContext
 
 
@@ -28,7 +28,7 @@ def channel_hierarchy(spark: SparkSession, base: str) -> DataFrame:
     ctx = LeadContext(spark, base)
     m = campaigns.campaign_map(ctx.conformed.select("record_id", "phone", "lead_date", "lead_source", "medium",
                                                     "campaign", "priority"), ctx.t.campaign_dim)
-    h = campaigns.channel_hierarchy(m)
+    h = channels.channel_hierarchy(m)
     return h.select("record_id", "phone", "lead_date", "lead_source", "campaign", "bucket", "channel_source",
                     "channel", "level2", "level3", "level4")
 

@@ -58,16 +58,18 @@ def _contains_any(col: str, parts: tuple[str, ...]) -> str:
     return "(" + " OR ".join(f"contains({col}, '{p}')" for p in parts) + ")"
 
 
+def qualified(bucket: str, cta: str) -> str:
+    """Whether a lead qualifies, as 0 or 1."""
+    any_intent = ("YT - Remarketing", "GDN - Remarketing", "Facebook - Remarketing", "Website", "SEM - RQ", "SEM - BAU")
+    either = ("GDN - RQ", "GDN - Reach", "Discovery - Reach")
+    highest = ("Facebook - Reach", "Facebook - ATL", "FB - RQ", "YT - RQ", "YT - Performance", "YT - Reach", "SEM - EXP",
+               "Digital Affliate")
+    return (f"CAST(coalesce({_contains_any(bucket, any_intent)} OR ({cta} IN (1, 2) AND {_contains_any(bucket, either)}) "
+            f"OR ({cta} = 2 AND {_contains_any(bucket, highest)}), false) AS INTEGER)")
+
+
 QUALIFIED_LEADS = with_ctes(*LEAD_CHAIN, CAMPAIGN_DIM, FALLBACK) + f"""
-SELECT d.phone, d.lead_date, b.bucket, d.max_cta_id,
-       CAST(coalesce({_contains_any('b.bucket', ('YT - Remarketing', 'GDN - Remarketing', 'Facebook - Remarketing',
-                                                   'Website', 'SEM - RQ', 'SEM - BAU'))}
-            OR (d.max_cta_id IN (1, 2) AND {_contains_any('b.bucket', ('GDN - RQ', 'GDN - Reach',
-                                                                         'Discovery - Reach'))})
-            OR (d.max_cta_id = 2 AND {_contains_any('b.bucket', ('Facebook - Reach', 'Facebook - ATL', 'FB - RQ',
-                                                                   'YT - RQ', 'YT - Performance', 'YT - Reach',
-                                                                   'SEM - EXP', 'Digital Affliate'))}),
-            false) AS INTEGER) AS qualified
+SELECT d.phone, d.lead_date, b.bucket, d.max_cta_id, {qualified('b.bucket', 'd.max_cta_id')} AS qualified
 FROM daily d LEFT JOIN buckets b ON b.record_id = d.record_id
 """
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from leadlens.functions.cities import normalize_city
 from leadlens.functions.phones import with_packed_phones
 from leadlens.operators import attribution as attr
-from leadlens.operators import installs, leads
+from leadlens.operators import identity, installs, leads
 from leadlens.operators.ranking import first_per_key
 from leadlens.plans.context import LeadContext
 
@@ -88,12 +88,13 @@ def leads_dedup_channel(spark: SparkSession, base: str) -> DataFrame:
 
 
 def lead_master_events(ctx: LeadContext) -> DataFrame:
-    """Conformed form leads plus call leads, with paid app leads marked.
+    """Conformed form leads plus call leads, with paid and unpaid app leads marked.
 
     Masked phones are resolved first, so app leads that carry only a token
     compete too.
     App leads whose phone-day has a campaign install on or before it take the
-    install's campaign and source ``app-paid`` so they compete as paid app.
+    install's campaign and source ``app-paid``; app leads without an install
+    take the source ``app-unpaid``.  Both then compete for their phone-day.
     """
     events = leads.resolve_phones(ctx.events, ctx.t.app_accounts)
     conformed = leads.conform_feeds(events, ctx.t.app_installs, ctx.t.app_accounts)
@@ -102,15 +103,15 @@ def lead_master_events(ctx: LeadContext) -> DataFrame:
     conformed = conformed.join(paid, "record_id", "left")
     conformed = (conformed
                  .withColumn("lead_source", F.when(F.col("_install_campaign").isNotNull(), F.lit("app-paid"))
-                             .otherwise(F.col("lead_source")))
+                             .when(F.col("priority") == 3, F.lit("app-unpaid")).otherwise(F.col("lead_source")))
                  .withColumn("campaign", F.coalesce("_install_campaign", "campaign"))
                  .drop("_install_campaign"))
     calls = ctx.call_leads.select(
         F.col("call_id").alias("record_id"), F.lit("call").alias("feed"), "phone", "lead_ts", "lead_date",
-        "lead_source", F.lit(None).cast("string").alias("campaign"), "city",
+        "lead_source", *(F.lit(None).cast("string").alias(name) for name in ("campaign", "medium")), "city",
         F.lit(-1).alias("cta_id"), F.lit(2).alias("priority"))
-    cols = ["record_id", "feed", "phone", "lead_ts", "lead_date", "lead_source", "campaign", "city",
-            "cta_id", "priority"]
+    cols = ["record_id", "feed", "phone", "lead_ts", "lead_date", "lead_source", "campaign", "medium",
+            "city", "cta_id", "priority"]
     return conformed.select(*cols).unionByName(calls.select(*cols))
 
 
@@ -165,3 +166,17 @@ def audit_freshness(spark: SparkSession, base: str) -> DataFrame:
     """Latest submission and arrival, and today's leads, per feed."""
     ctx = LeadContext(spark, base)
     return leads.audit_freshness(ctx.t.form_leads, ctx.as_of)
+
+
+def leads_merge_archive(spark: SparkSession, base: str) -> DataFrame:
+    """Daily leads with the frozen archive's paid and web rows in their place, and the rest of the archive."""
+    ctx = LeadContext(spark, base)
+    live = ctx.daily.withColumnRenamed("record_id", "lead_id").select(
+        "lead_id", "phone", "lead_date", "lead_source", "campaign", "city", "max_cta_id")
+    return leads.merge_archive(live, leads.archived_leads(ctx.t.lead_archive))
+
+
+def identity_graph(spark: SparkSession, base: str) -> DataFrame:
+    """The phones, tokens, app users and devices of each person."""
+    t = LeadContext(spark, base).t
+    return identity.identity_graph(identity.identity_records(t.form_leads, t.app_accounts, t.app_installs, t.loan_visits))

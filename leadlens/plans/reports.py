@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from leadlens.functions.cities import normalize_city
 from leadlens.functions.phones import phone_key
 from leadlens.operators import attribution as attr
-from leadlens.operators import campaigns, reports
+from leadlens.operators import campaigns, installs, reports
 from leadlens.operators import leads as leads_ops
+from leadlens.operators.ranking import flag
 from leadlens.plans.context import LeadContext
 
 PERIOD_START = dt.date(2023, 1, 1)
@@ -156,3 +157,17 @@ def report_pushed_cancellations(spark: SparkSession, base: str) -> DataFrame:
 def report_visit_lags(spark: SparkSession, base: str) -> DataFrame:
     """Banded lags from lead to push, push to preferred date, push to visit and preferred date to visit."""
     return reports.visit_lags(LeadContext(spark, base).staging)
+
+
+def report_campaign_return(spark: SparkSession, base: str) -> DataFrame:
+    """Spend, leads, loans and their cost per campaign and month."""
+    ctx = LeadContext(spark, base)
+    leads = ctx.daily_bucket.withColumn("qualified", flag(campaigns.is_qualified()))
+    return reports.campaign_return(ctx.t.ad_daily, leads, ctx.txn_credit)
+
+
+def report_app_campaigns(spark: SparkSession, base: str) -> DataFrame:
+    """Spend, installs, leads, schedules and loans of app-install campaigns by day."""
+    ctx = LeadContext(spark, base)
+    return reports.app_campaigns(ctx.identity, ctx.funnel, installs.app_vs_other_credit(ctx.identity, ctx.events),
+                                 reports.ad_spend(ctx.t.ad_daily))

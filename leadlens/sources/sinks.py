@@ -1,10 +1,12 @@
 """Writers for the derived marts.
 
-Marts live under a warehouse folder shared by the cluster.  Three refresh
-styles are offered, matching how each mart is maintained:
+Marts live under a warehouse folder shared by the cluster, in a folder of their
+own for each folder of input tables.  Three refresh styles are offered,
+matching how each mart is maintained:
 
-* ``full_refresh``: replace the whole table;
-* ``snapshot``: drop and recreate a table, then read it back;
+* ``full_refresh`` and ``publish``: write a whole new version, then make it the
+  current one.  A reader of an earlier version keeps it, and a run that breaks
+  off leaves the current one in place.  Versions are never deleted here;
 * ``rolling_months``: replace the months from the start of last month on,
   leaving older months untouched.  Months are partitions (``yyyymm``), so the
   refresh rewrites only those partitions, and a month without new rows is
@@ -17,13 +19,18 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
+import uuid
 import zlib
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from leadlens.sources import scratch
 
 WAREHOUSE_CONF = "spark.leadlens.warehouse"
+#: File that marks a version as complete and current.
+PUBLISHED = "_PUBLISHED"
 
 
 def warehouse_dir(spark: SparkSession) -> str:
@@ -38,19 +45,49 @@ def warehouse_dir(spark: SparkSession) -> str:
     return os.path.join(scratch.shared_folder(spark), "leadlens")
 
 
-def mart_path(spark: SparkSession, name: str) -> str:
-    return os.path.join(warehouse_dir(spark), name)
+def mart_path(spark: SparkSession, base: str, name: str) -> str:
+    """Where the mart ``name`` of the input tables in ``base`` lies."""
+    folder = f"{os.path.basename(os.path.normpath(base))}-{zlib.crc32(os.path.normpath(base).encode()):08x}"
+    return os.path.join(warehouse_dir(spark), folder, name)
 
 
-def full_refresh(df: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` and return the stored rows."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+def write_version(tables: Mapping[str, DataFrame], path: str) -> str:
+    """Write ``tables`` as a new version of the marts at ``path`` and return its folder; readers don't see it yet."""
+    version = os.path.join(path, f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+    for name, table in tables.items():
+        table.write.parquet(os.path.join(version, name))
+    return version
+
+
+def switch_to(spark: SparkSession, version: str) -> None:
+    """Make a version the current one, for all its tables at once."""
+    system, mark = _hadoop(spark, os.path.join(version, PUBLISHED))
+    system.create(mark).close()
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """Folder of the version switched to last, by the time it was begun; null if there is none."""
+    system, marks = _hadoop(spark, os.path.join(path, "*", PUBLISHED))
+    found = system.globStatus(marks) or []
+    return max((mark.getPath().getParent().toString() for mark in found), default=None)
 
 
-def snapshot(df: DataFrame, path: str) -> DataFrame:
-    """Drop and recreate the snapshot at ``path``; return what was stored."""
-    return full_refresh(df, path)
+def _hadoop(spark: SparkSession, path: str):
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
+
+
+def publish(tables: Mapping[str, DataFrame], path: str) -> dict[str, DataFrame]:
+    """Store ``tables`` together as the current version at ``path`` and return the stored rows."""
+    spark = next(iter(tables.values())).sparkSession
+    version = write_version(tables, path)
+    switch_to(spark, version)
+    return {name: spark.read.schema(table.schema).parquet(os.path.join(version, name)) for name, table in tables.items()}
+
+
+def full_refresh(df: DataFrame, path: str) -> DataFrame:
+    """Replace the whole table at ``path`` with ``df`` and return the stored rows."""
+    return publish({"rows": df}, path)["rows"]
 
 
 def month_starts(first: dt.date, last: dt.date) -> list[dt.date]:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 LEAD_TABLES: tuple[str, ...] = (
     "form_leads", "app_accounts", "app_installs", "visit_requests", "loan_visits",
     "call_logs", "call_outcomes", "bureau_lines", "ad_daily", "campaign_dim",
-    "outcome_ranks", "tracked_numbers",
+    "outcome_ranks", "tracked_numbers", "lead_archive", "bureau_extract",
 )
 
 

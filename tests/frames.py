@@ -11,7 +11,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ("form_leads", "app_accounts", "app_installs", "visit_requests", "loan_visits", "call_logs",
-          "call_outcomes", "bureau_lines", "ad_daily", "campaign_dim", "outcome_ranks", "tracked_numbers")
+          "call_outcomes", "bureau_lines", "ad_daily", "campaign_dim", "outcome_ranks", "tracked_numbers", "lead_archive", "bureau_extract")
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:
