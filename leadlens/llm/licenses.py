@@ -2,8 +2,8 @@
 
 Texts are compared as sets of word bigrams by the Dice coefficient, after
 lower-casing and dropping punctuation.  A licence is usually a small part of a
-document, so each template is compared with the passages of its own length.
-Size bounds rule most of them out: two sets of ``a`` and ``b`` bigrams have a
+document, so each template is compared with every passage of its own length.
+Size bounds rule most templates out: two sets of ``a`` and ``b`` bigrams have a
 coefficient of at most ``2 * min(a, b) / (a + b)``, so a document that holds
 too few of a template's bigrams is not compared with it.
 """
@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from leadlens.llm.text import texts, word_hashes
+from leadlens.llm.text import pieces, texts, word_hashes
 from leadlens.sources.tables import read_table
 
 SIMILARITY = 0.8
@@ -98,9 +98,23 @@ def bigrams(text: bytes | None) -> np.ndarray:
     return words[:-1] * _SHIFT + words[1:]
 
 
-def dice(a: np.ndarray, b: np.ndarray) -> float:
-    """Dice coefficient of two sets, 0 if both are empty."""
-    return 2 * len(np.intersect1d(a, b, assume_unique=True)) / max(len(a) + len(b), 1)
+def _last_places(pairs: np.ndarray) -> np.ndarray:
+    """Where each bigram stood last before, -1 for the first of its kind."""
+    order = np.argsort(pairs, kind="stable")
+    before = np.full(len(pairs), -1)
+    again = pairs[order[1:]] == pairs[order[:-1]]
+    before[order[1:][again]] = order[:-1][again]
+    return before
+
+
+def _distinct(places: np.ndarray, before: np.ndarray, length: int, total: int) -> np.ndarray:
+    """How many different bigrams, of those at ``places``, the passage from each place on holds.
+
+    A bigram counts for the passages that begin after its last occurrence and reach it.
+    """
+    starts = np.maximum(before[places], places - length) + 1
+    counts = np.bincount(np.maximum(starts, 0), minlength=total + 1) - np.bincount(places + 1, minlength=total + 1)
+    return np.cumsum(counts[:total])
 
 
 class Scanner:
@@ -114,50 +128,46 @@ class Scanner:
         self.has = np.stack([np.isin(self.all, template) for template in self.templates.values()], axis=1)
 
     def passages(self, text: bytes | None) -> Iterator[tuple[str, float, int, int]]:
-        """Template, coefficient, first word and end word of the best passage for each template found.
+        """Template, coefficient, first word and end word of each passage found.
 
-        Of templates whose passages overlap, only the most similar one counts,
-        and of equally similar ones the longest.
+        Of passages that overlap, only the most similar one counts, and of
+        equally similar ones that of the longest template, then the first.
         """
         pairs = bigrams(text)
         if not len(pairs):
             return
         slot = np.minimum(np.searchsorted(self.all, pairs), len(self.all) - 1)
         at = np.flatnonzero(self.all[slot] == pairs)
-        has = self.has[slot[at]]
-        found = []
-        for (name, template), count, shared in zip(self.templates.items(), has.sum(axis=0), has.T):
-            least = SIMILARITY * len(template) / (2 - SIMILARITY)  # fewer shared bigrams cannot reach the similarity
-            if count < least:
+        held = self.has[np.unique(slot[at])].sum(axis=0)
+        before, found = None, []
+        for column, (name, template) in enumerate(self.templates.items()):
+            # Fewer shared bigrams cannot reach the similarity.
+            if not held[column] or held[column] < SIMILARITY * len(template) / (2 - SIMILARITY):
                 continue
-            own = at[shared]
-            # Of the windows that begin at a shared bigram, take the one that holds most of them.
+            before = _last_places(pairs) if before is None else before
             length = self.lengths[name]
-            held = np.searchsorted(own, own + length) - np.arange(len(own))
-            for first in own[held >= max(1, held.max())][:1]:
-                last = own[np.searchsorted(own, first + length) - 1]
-                likeness = dice(np.unique(pairs[first:last + 1]), template)
-                if likeness >= SIMILARITY:
-                    found.append((likeness, length, name, int(first), int(last) + 2))
-        taken: list[tuple[int, int]] = []
-        for likeness, _, name, first, end in sorted(found, reverse=True):
-            if all(end <= a or first >= b for a, b in taken):
-                taken.append((first, end))
-                yield name, likeness, first, end
+            shared = _distinct(at[self.has[slot[at], column]], before, length, len(pairs))
+            likeness = 2 * shared / (_distinct(np.arange(len(pairs)), before, length, len(pairs)) + len(template))
+            found += [(-likeness[first], -length, first, name) for first in np.flatnonzero(likeness >= SIMILARITY).tolist()]
+        taken = np.zeros(len(pairs) + 1, bool)
+        for likeness, length, first, name in sorted(found):
+            end = min(first - length, len(pairs)) + 1
+            if not taken[first:end].any():
+                taken[first:end] = True
+                yield name, float(-likeness), first, end
 
 
 def find_licenses(docs: DataFrame, templates: dict[str, str] | None = None) -> DataFrame:
     """Return the licences that each document of ``docs`` (``doc_id``, ``text``) holds.
 
-    One row per document and template found: ``doc_id``, ``license``,
-    ``similarity`` and the best passage, from word ``first_word`` up to but
-    not including ``end_word``.  Null, empty and one-word texts hold none.
+    One row per passage found: ``doc_id``, ``license``, ``similarity`` and the
+    passage, from word ``first_word`` up to but not including ``end_word``.  Null, empty and one-word texts hold none.
     """
     scanner = Scanner(templates or TEMPLATES)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = (pa.int64(), pa.string(), pa.float64(), pa.int64(), pa.int64())
-        for batch in batches:
+        for batch in pieces(batches):
             rows = [(doc_id, *found) for doc_id, text in zip(batch.column("doc_id").to_pylist(),
                                                              texts(batch.column("text")))
                     for found in scanner.passages(text)]
