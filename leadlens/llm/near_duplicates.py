@@ -33,7 +33,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leadlens.llm.joins import with_size_checked
+from leadlens.llm.joins import salted_left_join, with_size_checked
 from leadlens.llm.text import mix, pieces, shingle_set, texts
 from leadlens.operators.graphs import connected_components
 from leadlens.sources.scratch import stage
@@ -65,8 +65,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                                      "bits array<long>"), "sketches")
     # Equal sets are one node from here on, named by the smallest doc_id.
     named = sketches.where("digest is not null and doc_id is not null").groupBy("digest").agg(
-        F.min("doc_id").alias("first_id"))
-    members = stage(sketches.drop("cells", "bits").join(named, "digest", "left").select(
+        F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id != last_id").drop("last_id")
+    members = stage(salted_left_join(sketches.drop("cells", "bits"), named, "digest").select(
         "doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id")), "members")
     copies = stage(members.where("doc_id != first_id").select("doc_id"), "copies")
     distinct = sketches.where("digest is not null and doc_id is not null").join(with_size_checked(copies), "doc_id",

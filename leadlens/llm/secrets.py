@@ -19,7 +19,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leadlens.llm.joins import with_size_checked
+from leadlens.llm.joins import salted_left_join, with_size_checked
 from leadlens.sources.scratch import new_folder, stage
 from leadlens.sources.tables import read_table
 
@@ -118,7 +118,7 @@ def scan_versions(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RU
         F.broadcast(spark.range(1).select(F.inline(current))), ["kind", "version"])
     findings = findings.select("blob", "rule", F.explode("spans").alias("span")).groupBy("blob").agg(F.sort_array(
         F.collect_set(F.struct("span.start", "rule", "span.end"))).alias("spans"))
-    return known.join(findings, "blob", "left").select("path", "blob", F.coalesce(
+    return salted_left_join(known, findings, "blob").select("path", "blob", F.coalesce(
         "spans", F.expr("cast(array() as array<struct<start:bigint,rule:int,end:bigint>>)")).alias("spans"))
 
 
