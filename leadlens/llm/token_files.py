@@ -14,6 +14,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from leadlens.sources.tables import read_table
 
 SEQUENCE = 2048
 ROWS = 256
-#: Chunks of text, and ids of theirs, that a task remembers; they take about 25 MB.
+#: Chunks of text, and ids of theirs, that a worker remembers; they take about 25 MB.
 CACHED_CHUNKS, CACHED_IDS = 600_000, 3_000_000
 FILES = "file string, first_doc long, n_tokens long"
 INDEX = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64())])
@@ -58,13 +59,16 @@ class Encoder:
 
     def _learn(self, places: np.ndarray, hashes: np.ndarray, chunks: list[bytes]) -> None:
         """Insert new chunks at their places among the known hashes, which ascend."""
-        found = self.tokenizer.encode_batch_fast([chunk.decode() for chunk in chunks], add_special_tokens=False)
-        ids = [one.ids for one in found]
+        ids: list[np.ndarray] = []
+        for first in range(0, len(chunks), 2048):  # what the tokenizer returns takes far more memory than the ids
+            found = self.tokenizer.encode_batch_fast([chunk.decode() for chunk in chunks[first:first + 2048]],
+                                                     add_special_tokens=False)
+            ids += [np.array(one.ids, self.type) for one in found]
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))
         self.known = np.insert(self.known, places, hashes)
         self.begins = np.insert(self.begins, places, len(self.ids) + np.cumsum(sizes) - sizes)
         self.sizes = np.insert(self.sizes, places, sizes)
-        self.ids = np.concatenate([self.ids, np.fromiter((i for one in ids for i in one), self.type, sizes.sum())])
+        self.ids = np.concatenate([self.ids, *ids])
 
     def encode(self, documents: list[bytes]) -> list[np.ndarray]:
         """The ids of each text."""
@@ -90,6 +94,12 @@ class Encoder:
                 for text, whole, part in zip(documents, special, own)]
 
 
+@cache
+def _encoder(path: str) -> Encoder:
+    """The encoder that a worker keeps between tasks, which share most of their chunks."""
+    return Encoder(path)
+
+
 def write_tokens(docs: DataFrame, tokenizer: str, folder: str, end_id: int, length: int = SEQUENCE) -> DataFrame:
     """Encode ``docs`` (``doc_id``, ``text``) into files of ``length`` ids a row.
 
@@ -102,7 +112,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str, end_id: int, leng
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, sink = Encoder(tokenizer), None
+        encoder, sink = _encoder(tokenizer), None
         for batch in pieces(batches):
             for first in range(0, batch.num_rows, 256):
                 part = batch.slice(first, 256)
