@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlens.operators import attribution as attr
-from leadlens.operators import leads, reports
+from leadlens.operators import deliveries, leads, reports
 from leadlens.operators.ranking import flag
 from leadlens.plans.context import LeadContext
 from leadlens.sources import sinks
@@ -92,3 +92,17 @@ def report_lead_reach(spark: SparkSession, base: str) -> DataFrame:
     """Distinct people each lead source reached per day, week, month and in all, from stored daily summaries."""
     forms = LeadContext(spark, base).t.form_leads
     return reports.period_reach(refresh_day_reach(spark, forms, sinks.mart_path(spark, base, "day_reach")))
+
+
+def feeds_daily_check(spark: SparkSession, base: str) -> DataFrame:
+    """Check each day's delivery of every feed and set unusable records aside.
+
+    The daily counts and the quarantined records, whole and with the reason,
+    are replaced together, so a rerun repeats no record.
+    """
+    t = LeadContext(spark, base).t
+    records = stage(deliveries.delivered_records(t.form_leads, t.app_accounts), "delivered_records")
+    unusable = t.form_leads.dropDuplicates(["record_id"]).join(
+        records.where("reason is not null").select("record_id", "reason"), "record_id")
+    return sinks.publish({"days": deliveries.daily_deliveries(records), "quarantine": unusable},
+                         sinks.mart_path(spark, base, "feed_deliveries"))["days"]

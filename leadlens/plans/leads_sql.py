@@ -213,3 +213,31 @@ SELECT s.phone, f.first_record_id, f.first_source, s.first_date, s.last_date, s.
 FROM spans s JOIN firsts f USING (phone)
 LEFT JOIN req_agg r USING (phone) LEFT JOIN loan_agg l USING (phone)
 """
+
+FEED_DELIVERIES = with_ctes(FORMS, EVENTS, f"""records AS (
+  SELECT record_id, feed, CAST(loaded_at AS DATE) AS load_date, loaded_at > lead_ts + INTERVAL 24 HOUR AS late,
+         j IS NULL AS unreadable,
+         phone IS NULL AND NOT EXISTS (SELECT 1 FROM app_accounts a WHERE a.phone_token = events.phone_token
+                                       AND {phone('a.phone')} IS NOT NULL) AS no_phone,
+         (SELECT count(*) - 1 FROM form_leads f WHERE f.record_id = events.record_id) AS repeats
+  FROM events)""", """days AS (
+  SELECT feed, CAST(unnest(generate_series(min(load_date), max(load_date), INTERVAL 1 DAY)) AS DATE) AS load_date
+  FROM records GROUP BY feed)""", """counts AS (
+  SELECT d.feed, d.load_date, count(record_id) AS records, coalesce(sum(repeats), 0) AS repeats,
+         count(*) FILTER (late) AS late, count(*) FILTER (unreadable) AS unreadable,
+         count(*) FILTER (no_phone) AS no_phone, count(*) FILTER (unreadable OR no_phone) AS quarantined
+  FROM days d LEFT JOIN records r ON r.feed = d.feed AND r.load_date = d.load_date
+  GROUP BY d.feed, d.load_date)""", """usual AS (
+  SELECT *, CASE WHEN count(*) OVER w = 28 THEN median(records) OVER w END AS usual
+  FROM counts
+  WINDOW w AS (PARTITION BY feed ORDER BY load_date ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING))""") + """
+SELECT *, CASE WHEN records < usual / 2 THEN 1 ELSE 0 END AS alert FROM usual
+"""
+
+UNANSWERED_LEADS = with_ctes(FORMS, EVENTS) + f"""
+SELECT record_id, phone, lead_ts, lead_ts + INTERVAL 24 HOUR AS due_ts, feed, lead_source
+FROM events e
+WHERE phone <> '9999999999' AND NOT EXISTS (
+  SELECT 1 FROM call_logs c
+  WHERE {phone('c.phone')} = e.phone AND c.call_ts BETWEEN e.lead_ts AND e.lead_ts + INTERVAL 24 HOUR)
+"""

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadlens.plans.context import LeadContext
 from leadlens.sources import scratch
-from leadlens.streaming import intraday
+from leadlens.sources.tables import table_path
+from leadlens.streaming import intraday, unanswered
 
 
 def lead_intraday_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -26,3 +27,13 @@ def lead_intraday_stream(spark: SparkSession, base: str) -> DataFrame:
                                            os.path.join(run, "checkpoint"))
     query.awaitTermination()
     return intraday.recent_counts(spark, os.path.join(run, "store"), ctx.as_of)
+
+
+def leads_unanswered_stream(spark: SparkSession, base: str, hours: int = unanswered.HOURS) -> DataFrame:
+    """Leads that nobody called within ``hours``, from form files and call files read as streams."""
+    run = scratch.new_folder(spark, "unanswered_stream")
+    store = os.path.join(run, "store")
+    # A file stream takes folders or patterns; each pattern matches one table.
+    forms, calls = (table_path(base, name)[:-1] + "[t]" for name in ("form_leads", "call_logs"))
+    unanswered.start_unanswered_stream(spark, forms, calls, store, os.path.join(run, "checkpoint"), hours).awaitTermination()
+    return unanswered.unanswered(spark, store)
