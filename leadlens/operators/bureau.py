@@ -27,6 +27,7 @@ from leadlens.functions.dates import parse_day
 from leadlens.functions.phones import phone_key
 from leadlens.operators.ranking import first_per_key, flag
 from leadlens.operators.temporal import asof_join
+from leadlens.sources.scratch import stage
 
 GOLD_TYPE = "191"
 # Loan types that substitute for a gold loan (personal, consumer, two-wheeler
@@ -381,3 +382,36 @@ def outcome(converted: DataFrame, nxt: DataFrame, exposure: DataFrame) -> DataFr
     tag = (F.when(F.col("converted") == 1, "Converted").when(F.col("rival_gold_after") == 1, "Rival Gold Loan")
             .when(F.col("other_loan_after") == 1, "Other Loan").otherwise("Not Seeking"))
     return out.withColumn("outcome", tag)
+
+
+def gold_propensity(lines: DataFrame, as_of: dt.date) -> DataFrame:
+    """How likely each person's next loan after ``as_of`` is a gold loan.
+
+    The score is the gold share of a person's earlier loans, drawn towards the
+    average person's share.  The pull is learned from all histories (a
+    beta-binomial model): the more often two loans of one person agree, the
+    less history it takes to outweigh the average.  Each person counts once in
+    the average, however many loans they have.  Scores use neither lines opened
+    from ``as_of`` on nor close dates.
+    """
+    prior, gold = F.col("open_date") < F.lit(as_of), F.col("account_type") == GOLD_TYPE
+    loan = ["person", "account_no", "account_type", "lender", "open_date", "amount"]
+    loans = typed_lines(lines).where("open_date is not null").select(*loan, "close_date").distinct().groupBy(*loan).agg(
+        F.count(F.lit(1)).alias("n_lines"))
+    following = F.struct("open_date", flag(~F.coalesce(gold, F.lit(False))).alias("other"))
+    people = loans.groupBy("person").agg(
+        F.sum(F.when(prior, F.col("n_lines")).otherwise(0)).alias("prior_loans"),
+        F.sum(F.when(prior & gold, F.col("n_lines")).otherwise(0)).alias("prior_gold"),
+        F.count_if(prior).alias("n"), F.count_if(prior & gold).alias("g"), F.min(F.when(~prior, following)).alias("next"))
+    people = stage(people, "loan_histories")
+    # Whole millionths add up to the same sum in any order, so a rerun gives equal scores.
+    pairs = F.col("g") * (F.col("g") - 1) / (F.col("n") * (F.col("n") - 1))
+    total, share, agree = people.where("n > 1").agg(
+        F.count(F.lit(1)), F.sum(F.round(F.col("g") / F.col("n") * 1_000_000).cast("long")),
+        F.sum(F.round(pairs * 1_000_000).cast("long"))).first()
+    mean = share / total / 1_000_000 if total else 0.5
+    spread = mean * (1 - mean)
+    likeness = (agree / total / 1_000_000 - mean ** 2) / spread if total and spread else 0.5
+    pull = 1 / min(max(likeness, 0.01), 0.99) - 1
+    return people.select("person", "prior_loans", "prior_gold", (1 - F.col("next.other")).cast("int").alias("next_gold"),
+                         ((F.col("g") + pull * mean) / (F.col("n") + pull)).alias("score"))

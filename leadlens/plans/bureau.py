@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -162,3 +164,8 @@ def bureau_union_snapshots(spark: SparkSession, base: str) -> DataFrame:
     named = {"customer_no": "person_id", "open_date": "open_raw", "close_date": "close_raw", "amount": "amount_raw",
              "balance": "balance_raw", "arrears": "arrears_raw"}
     return bureau.union_snapshots(t.bureau_lines, t.bureau_extract.withColumnsRenamed(named))
+
+
+def bureau_gold_propensity(spark: SparkSession, base: str, as_of: dt.date = dt.date(2023, 7, 1)) -> DataFrame:
+    """Chance that each person's next loan is a gold loan, learned from credit history before ``as_of``."""
+    return bureau.gold_propensity(LeadContext(spark, base).t.bureau_lines, as_of)
