@@ -65,7 +65,10 @@ def _experiment_calls(ctx: LeadContext) -> DataFrame:
 
 
 def experiment_leads(ctx: LeadContext) -> DataFrame:
-    """Per phone, day and city: experiment arm, inbound and outbound flags, conversions."""
+    """Per phone, day and city: experiment arm, inbound and outbound flags, conversions.
+
+    Form leads and inbound calls take credit for conversions; a day with only outbound calls takes none.
+    """
     c = _experiment_calls(ctx).withColumn("lead_date", F.to_date("call_ts"))
     inbound = F.lower(F.trim("direction")) == "inbound"
     per = c.groupBy("phone", "lead_date").agg(
@@ -74,17 +77,16 @@ def experiment_leads(ctx: LeadContext) -> DataFrame:
         F.max(F.when(inbound, 1).otherwise(0)).alias("inbound"),
         F.max(F.when(~inbound, 1).otherwise(0)).alias("outbound"),
         F.min(F.when(inbound, F.col("arm_city"))).alias("arm_city"))
-    leads = ctx.daily.select("phone", "lead_date", normalize_city("city").alias("form_city"))
+    leads = ctx.daily.select("phone", "lead_date", normalize_city("city").alias("form_city"), F.lit(1).alias("form_lead"))
     rows = per.join(leads, ["phone", "lead_date"], "full")
     rows = rows.withColumn("city", F.coalesce("arm_city", "form_city", F.lit("Other")))
-    credit_leads = rows.select("phone", "lead_date")
+    credit_leads = rows.where("inbound = 1 or form_lead = 1").select("phone", "lead_date")
     sch = attr.last_touch(credit_leads, attr.schedule_events(ctx.t.visit_requests))
     txn = attr.last_touch(credit_leads, attr.loan_events(ctx.daily_txns))
     out = (rows.join(sch.select("phone", "lead_date", F.lit(1).alias("sch")), ["phone", "lead_date"], "left")
                .join(txn.select("phone", "lead_date", F.lit(1).alias("txn")), ["phone", "lead_date"], "left"))
-    z = [F.coalesce(F.col(c), F.lit(0)).alias(c) for c in ("test", "control", "inbound", "outbound", "sch", "txn")]
-    return out.select("phone", "lead_date", "city", *z,
-                      F.when(F.col("form_city").isNotNull(), 1).otherwise(0).alias("form_lead"))
+    z = [F.coalesce(F.col(c), F.lit(0)).alias(c) for c in ("test", "control", "inbound", "outbound", "sch", "txn", "form_lead")]
+    return out.select("phone", "lead_date", "city", *z)
 
 
 def report_experiment_leads(spark: SparkSession, base: str) -> DataFrame:

@@ -12,6 +12,8 @@ import atexit
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,10 +51,25 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def passing_stage(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Like ``stage``, but the stored rows are deleted when the block ends, as streams need that run for long."""
+    stored = stage(df, name)
+    made = _made[-1]
+    try:
+        yield stored
+    finally:
+        _made.remove(made)
+        _delete(*made)
+
+
 def _remove_made() -> None:
     while _made:
-        spark, path = _made.pop()
-        if spark.sparkContext._jsc is None:
-            continue
-        target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+        _delete(*_made.pop())
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    if spark.sparkContext._jsc is None:
+        return
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)

@@ -77,14 +77,15 @@ def merge_batch(batch: DataFrame, installs: DataFrame, accounts: DataFrame, camp
                 store: str) -> None:
     """Fold one micro-batch of form records into the stored daily leads and counts."""
     spark = batch.sparkSession
-    candidates = candidate_leads(batch, installs, accounts, campaign_dim).filter(F.col("phone").isNotNull())
-    # The touched days are a handful of calendar dates; they select the partitions to rewrite.
-    days = [r.lead_date for r in candidates.select("lead_date").distinct().collect()]
-    if not days:
-        return
     daily_path, counts_path = os.path.join(store, "daily"), os.path.join(store, "counts")
-    merged = scratch.stage(merge_daily(_stored(spark, daily_path, days), candidates), "intraday_daily")
-    _replace_days(merged, daily_path)
+    candidates = candidate_leads(batch, installs, accounts, campaign_dim).filter(F.col("phone").isNotNull())
+    with scratch.passing_stage(candidates, "intraday_candidates") as candidates:
+        # The touched days are a handful of calendar dates; they select the partitions to rewrite.
+        days = [r.lead_date for r in candidates.select("lead_date").distinct().collect()]
+        if not days:
+            return
+        with scratch.passing_stage(merge_daily(_stored(spark, daily_path, days), candidates), "intraday_daily") as merged:
+            _replace_days(merged, daily_path)
     winners = spark.read.parquet(daily_path).filter(F.col("lead_date").isin(days))
     _replace_days(hourly_counts(winners), counts_path)
 

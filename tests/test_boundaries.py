@@ -221,3 +221,16 @@ def test_rolling_refresh_empties_a_month_without_rows(spark, tmp_path):
     again = sinks.rolling_months(jan, path, table, dt.date(2024, 1, 15))
     assert rows(again, "id", "yyyymm") == [(1, 202311), (3, 202401)]
     assert os.path.isdir(path)
+
+
+def test_outbound_calls_take_no_credit_in_the_call_experiment(spark, tables):
+    call = {"queue": "q", "status": "done", "attempts": 1, "duration_s": 9}
+    base = tables(
+        form_leads=[form(1, A, at(1)), form(2, C, at(1), payload="{broken")],
+        call_logs=[{"call_id": 1, "phone": A, "call_ts": at(3), "direction": "outbound", **call},
+                   {"call_id": 2, "phone": B, "call_ts": at(2), "direction": "Inbound", **call},
+                   {"call_id": 3, "phone": B, "call_ts": at(4), "direction": "outbound", **call}],
+        loan_visits=[{"txn_id": i, "phone": phone, "visit_date": day(5), "status": "Completed", "loan_type": "fresh",
+                      "amount_raw": "1000", "source": "x"} for i, phone in enumerate((A, B, C))])
+    got = rows(reports.report_experiment_leads(spark, base), "phone", "lead_date", "form_lead", "txn")
+    assert got == [(A, day(1), 1, 1), (A, day(3), 0, 0), (B, day(2), 0, 1), (B, day(4), 0, 0), (C, day(1), 1, 1)]
