@@ -162,20 +162,20 @@ def bureau_flag_master(spark: SparkSession, base: str) -> DataFrame:
     return sinks.full_refresh(bureau_plans.flag_master(ctx), sinks.mart_path(spark, base, "bureau_flag_master"))
 
 
-def _refresh_rows(df: DataFrame, date_col: str, as_of: dt.date) -> DataFrame:
-    start = sinks.rolling_window_start(as_of)
-    return (df.filter(F.col(date_col).between(F.lit(start), F.lit(as_of)))
-              .withColumn("yyyymm", month_key(date_col)))
+def _refreshed(events: DataFrame, date_col: str, as_of: dt.date) -> DataFrame:
+    """Events of the months that a refresh replaces; only these are attributed."""
+    return events.filter(F.col(date_col).between(F.lit(sinks.rolling_window_start(as_of)), F.lit(as_of)))
 
 
 def txn_source_refresh(spark: SparkSession, base: str) -> DataFrame:
     """Attribute completed loans of this and last month to touch sources and
     replace those months in the stored loan-source table."""
     ctx = LeadContext(spark, base)
-    scored = attr.attr_priority_first_touch(attr.loan_touch_events(ctx.t.loan_visits), ctx.touches)
+    loans = _refreshed(attr.loan_touch_events(ctx.t.loan_visits), "visit_date", ctx.as_of)
+    scored = attr.attr_priority_first_touch(loans, ctx.touches)
     rows = attr.lifetime_fallback(scored, "txn_id", "visit_date").join(
         attr.validated_source(ctx.t.loan_visits), "txn_id", "left")
-    rows = _refresh_rows(rows, "visit_date", ctx.as_of)
+    rows = rows.withColumn("yyyymm", month_key("visit_date"))
     stored = sinks.rolling_months(rows, sinks.mart_path(spark, base, "txn_sources"), "leadlens_txn_sources", ctx.as_of)
     start = sinks.rolling_window_start(ctx.as_of)
     return stored.filter(F.col("yyyymm") >= month_key(F.lit(start))).select(
@@ -186,12 +186,12 @@ def schedule_source_refresh(spark: SparkSession, base: str) -> DataFrame:
     """Attribute schedules of this and last month to touch sources and replace
     those months in the stored schedule-source table."""
     ctx = LeadContext(spark, base)
-    ev = attr.schedule_touch_events(ctx.t.visit_requests)
+    ev = _refreshed(attr.schedule_touch_events(ctx.t.visit_requests), "sch_date", ctx.as_of)
     scored = attr.priority_first_touch(ev, ctx.touches, 60, id_col="request_id", date_col="sch_date",
                                        lifetime_phones="first_phone")
     scored = scored.withColumn("lead_source", attr.window_source())
     rows = attr.lifetime_fallback(scored, "request_id", "sch_date")
-    rows = _refresh_rows(rows, "sch_date", ctx.as_of)
+    rows = rows.withColumn("yyyymm", month_key("sch_date"))
     stored = sinks.rolling_months(rows, sinks.mart_path(spark, base, "schedule_sources"), "leadlens_schedule_sources",
                                   ctx.as_of)
     start = sinks.rolling_window_start(ctx.as_of)
