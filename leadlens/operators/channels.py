@@ -69,8 +69,14 @@ def channel_hierarchy(mapped: DataFrame, sources=SOURCES, channels=CHANNELS, lev
     out = mapped.withColumn("source", F.lower(F.trim("lead_source")))
     out = out.withColumn("channel_source", first_match(
         [(F.expr(condition), F.expr(value)) for condition, value in sources], F.col("lead_source")))
-    out = out.withColumn("channel", first_match(
-        [(F.lower("channel_source").contains(part), F.lit(name)) for part, name in channels], F.col("channel_source")))
-    rows = [(condition, *(values + values[-1:] * 2)[:3]) for condition, *values in levels]
-    return out.withColumns({f"level{i + 1}": first_match(
-        [(F.expr(row[0]), F.expr(row[i])) for row in rows], F.col("channel")) for i in (1, 2, 3)}).drop("source")
+    out = out.withColumn("_part", F.lower("channel_source")).withColumn("channel", first_match(
+        [(F.col("_part").contains(part), F.lit(name)) for part, name in channels], F.col("channel_source")))
+    # The levels of a rule are chosen together, so each condition is tested once per lead.
+    rules = [(F.expr(condition), _levels(values)) for condition, *values in levels]
+    return out.withColumn("_levels", first_match(rules, _levels(["channel"]))).withColumns(
+        {f"level{i}": F.col(f"_levels.level{i}") for i in (2, 3, 4)}).drop("source", "_part", "_levels")
+
+
+def _levels(values: Sequence[str]) -> Column:
+    repeated = [*values, *values[-1:] * 2][:3]
+    return F.struct(*(F.expr(value).alias(f"level{i}") for i, value in enumerate(repeated, 2)))

@@ -77,6 +77,7 @@ def marts_publish_nightly(spark: SparkSession, base: str, as_of: dt.date = DEFAU
     """
     ctx = LeadContext(spark, base, as_of)
     master = stage(leads.dedup_channel(lead_master_events(ctx), as_of), "lead_master")
+    ctx.daily_bucket = stage(ctx.daily_bucket, "daily_labels")
     marts = {
         "lead_master_mapped": (mapped_master(ctx, master), ["feed", "record_id"]),
         "mapped_leads_build": (mapped_leads(ctx), ["origin", "lead_id"]),
@@ -85,13 +86,15 @@ def marts_publish_nightly(spark: SparkSession, base: str, as_of: dt.date = DEFAU
         "schedule_campaign_refresh": (schedule_campaigns(ctx), ["phone", "sch_date"]),
     }
     version = sinks.write_version({name: table for name, (table, _) in marts.items()}, sinks.mart_path(spark, base, "nightly"))
-    counts = []
-    for name, (_, key) in marts.items():
-        stored = spark.read.parquet(os.path.join(version, name))
+
+    def counted(name: str) -> tuple[str, int, int, int]:
+        stored, key = spark.read.parquet(os.path.join(version, name)), marts[name][1]
         keys = stored.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).agg(
             F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 1)).first()
         phones = stored.select(F.count_distinct("phone")).first()[0]
-        counts.append((name, keys[0], phones, keys[1]))
+        return name, keys[0], phones, keys[1]
+
+    counts = sinks.side_by_side(spark, counted, marts)
     sound = all(repeated == 0 for *_, repeated in counts)
     if sound:
         sinks.switch_to(spark, version)

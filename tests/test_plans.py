@@ -11,7 +11,10 @@ import os
 
 import pytest
 
+from leadlens.operators import channels
+from leadlens.operators import leads as lead_operators
 from leadlens.plans import attribution, bureau, calls, campaigns, installs, leads, reports
+from leadlens.plans.context import LeadContext
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
              "SinglePartition")
@@ -41,3 +44,16 @@ def test_filters_and_columns_reach_the_scan(spark, data_root):
     scan = next(line for line in plan.splitlines() if "FileScan parquet" in line)
     assert "ReadSchema: struct<record_id:bigint,feed:string,phone:string,created_at:timestamp_ntz," \
            "loaded_at:timestamp_ntz>" in scan
+
+
+def test_form_payloads_are_read_in_one_pass(spark, data_root):
+    events = lead_operators.form_events(LeadContext(spark, os.path.join(data_root, "sf0.001")).t.form_leads)
+    # One pass for all fields, two looks at the city.
+    assert events._jdf.queryExecution().optimizedPlan().toString().count("try_variant_get") == 3
+
+
+def test_each_channel_rule_is_tested_once_per_lead(spark):
+    mapped = spark.createDataFrame([], "lead_source string, priority int, medium string, bucket string, channel_group string, "
+                                       "search_bucket string, sub_bucket string")
+    plan = channels.channel_hierarchy(mapped)._jdf.queryExecution().analyzed().toString()
+    assert plan.count("blog|static|website") == 1
