@@ -12,6 +12,7 @@ from leadlens.functions.dates import month_key
 from leadlens.operators import bureau, calls
 from leadlens.plans.context import LeadContext
 from leadlens.sources import sinks
+from leadlens.sources.scratch import stage
 
 
 # Outcome tags and the report columns counting them.
@@ -117,6 +118,8 @@ def bureau_outcome(spark: SparkSession, base: str) -> DataFrame:
 def flag_master(ctx: LeadContext) -> DataFrame:
     """All flag-model features per daily lead, one row each."""
     keys = ["phone", "lead_date"]
+    # The profile and the outcome build on these two as well.
+    ctx.exposure, ctx.next_loan = stage(ctx.exposure, "prior_exposure"), stage(ctx.next_loan, "next_loans")
     return (ctx.daily.select(*keys)
             .join(ctx.exposure, keys, "left")
             .join(ctx.affluence.select(*keys, "affluent"), keys, "left")

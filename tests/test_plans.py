@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import inspect
 import os
+import re
 
 import pytest
 
@@ -57,3 +58,10 @@ def test_each_channel_rule_is_tested_once_per_lead(spark):
                                        "search_bucket string, sub_bucket string")
     plan = channels.channel_hierarchy(mapped)._jdf.queryExecution().analyzed().toString()
     assert plan.count("blog|static|website") == 1
+
+
+@pytest.mark.parametrize("name", ["bureau_call_report", "bureau_intent_report"])
+def test_bureau_lines_are_cleaned_once_for_all_features(name, spark, data_root):
+    plan = JOBS[name](spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().optimizedPlan()
+    sources = re.findall(r"Relation \[([^\]]*)\]", plan.toString())
+    assert sources and not any("arrears_raw" in columns for columns in sources)
